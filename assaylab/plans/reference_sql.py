@@ -379,3 +379,100 @@ SELECT probe_id,
        CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall
 FROM cm
 """
+
+NEIGHBOUR_STAGES = COHORT_STAGES + """
+, tv AS (
+  SELECT kv.sample_id, kv.probe_id, kv.value FROM kv JOIN kept k USING (sample_id)
+  WHERE k.y IS NULL AND kv.value IS NOT NULL
+),
+dv AS (
+  SELECT kv.sample_id, kv.probe_id, kv.value FROM kv JOIN kept k USING (sample_id)
+  WHERE k.y IS NOT NULL AND kv.value IS NOT NULL
+),
+pr AS (
+  SELECT t.sample_id AS tid, d.sample_id AS did, sum(t.value * d.value) AS dot,
+         sum(t.value * t.value) AS nt, sum(d.value * d.value) AS nd,
+         sum((t.value - d.value) * (t.value - d.value)) AS ssq, count(*) AS cnt
+  FROM tv t JOIN dv d USING (probe_id) GROUP BY t.sample_id, d.sample_id
+),
+pm AS (
+  SELECT tid, did, CASE WHEN nt > 0 AND nd > 0 THEN dot / sqrt(nt * nd) ELSE 0 END AS cos,
+         ssq / cnt AS mse, sqrt(ssq) AS dist
+  FROM pr
+),
+best AS (
+  SELECT tid AS sample_id,
+         arg_min(did, (-cos, did)) AS nearest_cos, max(cos) AS cos_sim,
+         arg_min(did, (mse, did)) AS nearest_mse, min(mse) AS mse,
+         arg_min(did, (dist, did)) AS nearest_euclid
+  FROM pm GROUP BY tid
+),
+report AS (
+  SELECT *, nearest_cos = nearest_mse AND nearest_mse = nearest_euclid AS agree,
+         CASE WHEN mse < 0.15 THEN 'low' WHEN mse < 0.25 THEN 'high' ELSE 'none' END AS tier
+  FROM best
+),
+variants AS (
+  SELECT sample_id, 'y' AS variant, y::INTEGER AS y FROM kept
+  UNION ALL
+  SELECT k.sample_id, v.variant,
+         coalesce(k.y, CASE WHEN r.agree AND r.mse <= v.t THEN dn.y END)::INTEGER AS y
+  FROM kept k
+  CROSS JOIN (VALUES ('y_augment_0.15', 0.15), ('y_augment_0.25', 0.25)) v(variant, t)
+  LEFT JOIN report r ON r.sample_id = k.sample_id
+  LEFT JOIN kept dn ON dn.sample_id = r.nearest_mse
+  WHERE EXISTS (SELECT 1 FROM kept WHERE y IS NULL)
+)
+"""
+
+NEAREST_NEIGHBOR_REPORT_SQL = NEIGHBOUR_STAGES + "SELECT * FROM report"
+
+IMPUTE_LABELS_SQL = NEIGHBOUR_STAGES + "SELECT sample_id, variant, y FROM variants"
+
+PREPARE_COHORT_SQL = NEIGHBOUR_STAGES + """
+, ds AS (SELECT count(das) AS n, avg(das) AS mean, stddev_samp(das) AS sd FROM kept),
+dict AS (""" + GENDER_DICTIONARY_SQL + """),
+wide AS (
+  SELECT sample_id,
+         max(y) FILTER (WHERE variant = 'y') AS y,
+         coalesce(max(y) FILTER (WHERE variant = 'y_augment_0.15'),
+                  CASE WHEN NOT EXISTS (SELECT 1 FROM variants WHERE variant <> 'y') THEN max(y) FILTER (WHERE variant = 'y') END) AS y_aug_015,
+         coalesce(max(y) FILTER (WHERE variant = 'y_augment_0.25'),
+                  CASE WHEN NOT EXISTS (SELECT 1 FROM variants WHERE variant <> 'y') THEN max(y) FILTER (WHERE variant = 'y') END) AS y_aug_025
+  FROM variants GROUP BY sample_id
+),
+nv AS (SELECT sample_id, count(*) AS n_values FROM mat WHERE value IS NOT NULL GROUP BY sample_id)
+SELECT k.sample_id, w.y::INTEGER AS y, w.y_aug_015::INTEGER AS y_aug_015, w.y_aug_025::INTEGER AS y_aug_025,
+       CASE WHEN ds.n < 2 OR ds.sd = 0 THEN NULL ELSE (k.das - ds.mean) / ds.sd END AS das_z,
+       dict.code AS gender_code, nv.n_values
+FROM kept k CROSS JOIN ds JOIN wide w USING (sample_id) JOIN nv USING (sample_id)
+LEFT JOIN dict ON dict.gender IS NOT DISTINCT FROM k.gender
+"""
+
+PREPARED_TABLE_ROUNDTRIP_SQL = """
+WITH pc AS (""" + PREPARE_COHORT_SQL + """),
+zz AS (""" + ZSCORE_FEATURES_SQL + """)
+SELECT zz.sample_id, zz.probe_id, zz.z, pc.y, pc.y_aug_015, pc.y_aug_025
+FROM zz JOIN pc USING (sample_id)
+"""
+
+SPLIT_STAGES = COHORT_STAGES + """
+, lab_s AS (
+  SELECT sample_id,
+         (row_number() OVER (ORDER BY md5('42:' || sample_id::VARCHAR), sample_id) - 1) AS r,
+         count(*) OVER () AS n
+  FROM kept WHERE y IS NOT NULL
+)
+"""
+
+HOLDOUT_SPLIT_SQL = SPLIT_STAGES + """
+SELECT sample_id, r < ceil(0.2 * n) AS is_test FROM lab_s
+"""
+
+KFOLD_SPLIT_SQL = SPLIT_STAGES + """
+, p AS (SELECT sample_id, r, n // 5 AS q, n % 5 AS rem FROM lab_s)
+SELECT sample_id,
+       (CASE WHEN r < rem * (q + 1) THEN r // (q + 1)
+             ELSE rem + (r - rem * (q + 1)) // q END + 1)::INTEGER AS fold
+FROM p
+"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from assaylab.plans import prepare, reference_sql as rs, screen
+from assaylab.plans import impute, prepare, reference_sql as rs, screen
 
 from .compare import assert_same, duck
 
@@ -46,6 +46,14 @@ CASES = [
      ["probe_id"]),
     ("probe_classification_rates", screen.probe_classification_rates,
      rs.PROBE_CLASSIFICATION_RATES_SQL, ["probe_id"]),
+    ("nearest_neighbor_report", impute.nearest_neighbor_report, rs.NEAREST_NEIGHBOR_REPORT_SQL,
+     ["sample_id"]),
+    ("impute_labels", impute.impute_labels, rs.IMPUTE_LABELS_SQL, ["sample_id", "variant"]),
+    ("prepare_cohort", impute.prepare_cohort, rs.PREPARE_COHORT_SQL, ["sample_id"]),
+    ("prepared_table_roundtrip", impute.prepared_table_roundtrip, rs.PREPARED_TABLE_ROUNDTRIP_SQL,
+     ["sample_id", "probe_id"]),
+    ("holdout_split", impute.holdout_split, rs.HOLDOUT_SPLIT_SQL, ["sample_id"]),
+    ("kfold_split", impute.kfold_split, rs.KFOLD_SPLIT_SQL, ["sample_id"]),
 ]
 
 
