@@ -67,9 +67,25 @@ def catalogue_matrix(z: DataFrame, labels: DataFrame, positions: DataFrame, p: i
                     F.when(F.col("m").isNull(), F.array_repeat(F.lit(0.0), p)).otherwise(x).alias("x")))
 
 
-def _mllib_frame(rows: DataFrame) -> DataFrame:
-    return rows.select("sample_id", F.col("y").cast("double").alias("label"),
-                       array_to_vector("x").alias("features"))
+ROWS_PER_FIT_PARTITION = 50_000
+
+
+def fit_partitions(n_rows: int) -> int:
+    """Partitions for a training set: one per ``ROWS_PER_FIT_PARTITION`` rows.
+
+    Training sets are sample-level tables.  Few, fuller partitions keep the
+    per-iteration job of an iterative solver cheap, and a large cohort still
+    spreads over many tasks.
+    """
+    return max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
+
+
+def _mllib_frame(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    out = rows.select("sample_id", F.col("y").cast("double").alias("label"),
+                      array_to_vector("x").alias("features"))
+    if n_rows is not None:
+        out = out.repartition(fit_partitions(n_rows))
+    return out
 
 
 @dataclass
@@ -121,7 +137,7 @@ def estimator(name: str, n_rows: int, boosted_rounds: int = BOOSTED_ROUNDS):
 def lasso(n_rows: int) -> LogisticRegression:
     """L1 logistic model with strength C = 1 (summed loss plus the L1 norm)."""
     return LogisticRegression(regParam=1.0 / max(1, n_rows), elasticNetParam=1.0, standardization=False,
-                              maxIter=1000, tol=1e-10, fitIntercept=True)
+                              maxIter=300, tol=1e-8, fitIntercept=True)
 
 
 def fit(name: str, rows: DataFrame, n_features: int, n_rows: int | None = None) -> Fitted:
@@ -129,8 +145,9 @@ def fit(name: str, rows: DataFrame, n_features: int, n_rows: int | None = None)
     check_name(name)
     n_rows = n_rows if n_rows is not None else rows.count()
     if name == NETWORK:
-        return Fitted(name, train_network(rows, n_features), n_features)
-    return Fitted(name, estimator(name, n_rows).fit(_mllib_frame(rows)), n_features)
+        data = rows.repartition(fit_partitions(n_rows)).cache()
+        return Fitted(name, train_network(data, n_features), n_features)
+    return Fitted(name, estimator(name, n_rows).fit(_mllib_frame(rows, n_rows).cache()), n_features)
 
 
 def load(spark: SparkSession, name: str, path: str, n_features: int | None = None) -> Fitted:

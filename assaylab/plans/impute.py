@@ -26,6 +26,21 @@ def neighbour_best(c: Cohort) -> DataFrame:
     return neighbors.exact_neighbours(targets, donors, p, targets.count(), donors.count())
 
 
+def approx_neighbours(c: Cohort) -> DataFrame:
+    """Approximate best cosine donor of every unlabelled kept sample."""
+    packed = (neighbors.pack_samples(c.kept_values, c.catalogue)
+              .join(c.kept.select("sample_id", F.col("y").isNull().alias("is_target")), "sample_id"))
+    zvals = c.z.select("sample_id", "probe_id", F.col("z").alias("value"))
+    packed_z = neighbors.pack_samples(zvals, c.catalogue).select(
+        "sample_id", F.col("pos").alias("zpos"), F.col("vals").alias("zvals"))
+    return neighbors.approximate_neighbours(packed.persist(), packed_z, len(c.catalogue_probes))
+
+
+def approx_nearest_neighbors(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate nearest labelled neighbour by cosine, for cohorts too large for all pairs."""
+    return approx_neighbours(Cohort.read(spark, root))
+
+
 def report(c: Cohort) -> DataFrame:
     if "_report" not in c.__dict__:
         c.__dict__["_report"] = neighbors.neighbour_report(neighbour_best(c)).persist()
