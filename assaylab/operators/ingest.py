@@ -19,6 +19,10 @@ from ..session import bounded_broadcast
 MEASUREMENT_KEY = ["sample_id", "run_id", "probe_id"]
 MEASUREMENT_COLUMNS = ["sample_id", "run_id", "probe_id", "value", "detection",
                        "measured_at", "loaded_at"]
+# The columns the matrix needs.  Rows equal in the key are copies, so the
+# distinct rows of this projection are exactly one per key, and the scan
+# skips the timestamps and detection calls.
+VALUE_COLUMNS = ["sample_id", "run_id", "probe_id", "value"]
 
 UNKNOWN_PROBE = "unknown_probe"
 NAN_VALUE = "nan_value"
@@ -30,30 +34,36 @@ def catalogue_ids(probes: DataFrame) -> DataFrame:
     return bounded_broadcast(ids.withColumn("in_catalogue", F.lit(True)))
 
 
-def distinct_measurements(measurements: DataFrame) -> DataFrame:
-    """Exact repeats counted once, partitioned by ``(sample_id, probe_id)``."""
-    return (measurements.select(*MEASUREMENT_COLUMNS)
+def distinct_measurements(measurements: DataFrame, columns: list[str] = MEASUREMENT_COLUMNS) -> DataFrame:
+    """Exact repeats counted once, partitioned by ``(sample_id, probe_id)``.
+
+    Rows equal in the key are copies, so a whole-row ``distinct`` removes
+    exactly the repeats.  It plans as a hash aggregate, where a key-only
+    de-duplication carrying string and timestamp columns would sort.
+    """
+    return (measurements.select(*columns)
             .repartition("sample_id", "probe_id")
-            .dropDuplicates(MEASUREMENT_KEY))
+            .distinct())
 
 
-def flag_measurements(measurements: DataFrame, probes: DataFrame) -> DataFrame:
+def flag_measurements(measurements: DataFrame, probes: DataFrame,
+                      columns: list[str] = MEASUREMENT_COLUMNS) -> DataFrame:
     """Distinct measurement rows with ``in_catalogue`` and a quarantine ``reason``.
 
     ``reason`` is ``unknown_probe`` for an id outside the catalogue (exact,
     case-sensitive), else ``nan_value`` for a NaN value, else NULL.  A NULL
     value is a missing measurement and is not a fault.
     """
-    rows = distinct_measurements(measurements).join(catalogue_ids(probes), "probe_id", "left")
+    rows = distinct_measurements(measurements, columns).join(catalogue_ids(probes), "probe_id", "left")
     in_cat = F.coalesce(F.col("in_catalogue"), F.lit(False))
     reason = (F.when(~in_cat, F.lit(UNKNOWN_PROBE))
               .when(F.isnan("value"), F.lit(NAN_VALUE)))
-    return rows.select(*MEASUREMENT_COLUMNS, in_cat.alias("in_catalogue"), reason.alias("reason"))
+    return rows.select(*columns, in_cat.alias("in_catalogue"), reason.alias("reason"))
 
 
-def clean_measurements(flagged: DataFrame) -> DataFrame:
+def clean_measurements(flagged: DataFrame, columns: list[str] = MEASUREMENT_COLUMNS) -> DataFrame:
     """The clean measurement table: good distinct rows, columns unchanged."""
-    return flagged.where(F.col("reason").isNull()).select(*MEASUREMENT_COLUMNS)
+    return flagged.where(F.col("reason").isNull()).select(*columns)
 
 
 def quarantined_measurements(flagged: DataFrame) -> DataFrame:
@@ -71,11 +81,21 @@ def sample_probe_matrix(clean: DataFrame) -> DataFrame:
             .agg(F.avg("value").alias("value"), F.count("value").alias("n_runs")))
 
 
-def delivery_audit(measurements: DataFrame, flagged: DataFrame, sample_meta: DataFrame,
+def delivery_audit(measurements: DataFrame, probes: DataFrame, sample_meta: DataFrame,
                    assay_runs: DataFrame, late_after_days: int = 7) -> DataFrame:
-    """Per chip: delivered rows, repeats, rejects, missing values, late blocks, unmatched samples."""
-    delivered = measurements.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    distinct_stats = flagged.groupBy("run_id").agg(
+    """Per chip: delivered rows, repeats, rejects, missing values, late blocks, unmatched samples.
+
+    One scan and one shuffle: distinct rows are counted with their number of
+    copies, so delivered rows are the sum of copies and repeats the excess.
+    The run and block aggregates share that exchange.
+    """
+    counted = (measurements.select(*MEASUREMENT_COLUMNS)
+               .repartition("sample_id", "probe_id")
+               .groupBy(*MEASUREMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+               .join(catalogue_ids(probes), "probe_id", "left")
+               .withColumn("in_catalogue", F.coalesce(F.col("in_catalogue"), F.lit(False))))
+    distinct_stats = counted.groupBy("run_id").agg(
+        F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
         F.count_if(~F.col("in_catalogue")).alias("n_unknown_probe"),
         F.count_if(F.isnan("value")).alias("n_nan"),
@@ -85,7 +105,7 @@ def delivery_audit(measurements: DataFrame, flagged: DataFrame, sample_meta: Dat
                               .withColumn("has_meta", F.lit(True)))
     runs = bounded_broadcast(assay_runs.select("run_id", F.col("loaded_at").alias("run_loaded_at"))
                              .dropDuplicates(["run_id"]))
-    blocks = (flagged.groupBy("run_id", "sample_id")
+    blocks = (counted.groupBy("run_id", "sample_id")
               .agg(F.max("loaded_at").alias("block_loaded_at"))
               .join(known, "sample_id", "left")
               .join(runs, "run_id", "left"))
@@ -96,8 +116,8 @@ def delivery_audit(measurements: DataFrame, flagged: DataFrame, sample_meta: Dat
         F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"),
         F.max(F.col("run_loaded_at").isNotNull()).alias("in_runs"),
     )
-    return (delivered.join(distinct_stats, "run_id").join(block_stats, "run_id")
-            .select("run_id", "n_rows",
-                    (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"),
+    return (distinct_stats.join(block_stats, "run_id")
+            .select("run_id", F.col("n_rows").cast("long"),
+                    (F.col("n_rows") - F.col("n_distinct")).cast("long").alias("n_repeats"),
                     "n_unknown_probe", "n_nan", "n_null", "n_samples", "n_unmatched", "n_late",
                     "in_runs"))

@@ -5,7 +5,7 @@ Stages and their shapes (``n`` samples, ``p`` probes, ``r`` raw rows):
 =====================  ==============================  =================
 stage                  rows                            partitioned by
 =====================  ==============================  =================
-flagged                distinct raw rows (~ r)         sample_id, probe_id
+flagged                distinct raw rows (~ r)         sample_id, probe_id (not cached)
 matrix                 sample x probe pairs (~ r)      sample_id, probe_id
 joined / kept          samples (n)                     (small)
 probe_stats            probes (p)                      (small)
@@ -54,19 +54,30 @@ class Cohort:
     # ---- ingest -----------------------------------------------------------------
     @cached_property
     def flagged(self) -> DataFrame:
-        return _keep(ingest.flag_measurements(self.tables.measurements, self.tables.probes))
+        # Not persisted: a cached plan hides its partitioning from the optimizer,
+        # and the matrix aggregate would then shuffle the largest table twice.
+        return ingest.flag_measurements(self.tables.measurements, self.tables.probes)
 
     @cached_property
     def clean(self) -> DataFrame:
         return ingest.clean_measurements(self.flagged)
 
+    @cached_property
+    def flagged_values(self) -> DataFrame:
+        """Flagged distinct rows projected to the value columns (a narrower scan)."""
+        return ingest.flag_measurements(self.tables.measurements, self.tables.probes, ingest.VALUE_COLUMNS)
+
+    @cached_property
+    def clean_values(self) -> DataFrame:
+        return ingest.clean_measurements(self.flagged_values, ingest.VALUE_COLUMNS)
+
     @cached_property
     def quarantine(self) -> DataFrame:
         return ingest.quarantined_measurements(self.flagged)
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return _keep(ingest.sample_probe_matrix(self.clean))
+        return _keep(ingest.sample_probe_matrix(self.clean_values))
 
     # ---- samples ----------------------------------------------------------------
     @cached_property
@@ -75,7 +86,7 @@ class Cohort:
 
     @cached_property
     def joined(self) -> DataFrame:
-        measured = samples.measured_samples(self.clean, self.matrix)
+        measured = samples.measured_samples(self.clean_values, self.matrix)
         return _keep(samples.join_metadata(measured, self.tables.sample_meta))
 
     @cached_property

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import evaluate, models, splits
 from ..session import bounded_broadcast, cut_lineage, new_run_dir
 from ..sources.sinks import write_json, write_parquet
+from . import results
 from .cohort import DEFAULT_PANEL, Cohort
 from .prepare import scaler_statistics
 
@@ -102,7 +103,7 @@ def model_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None)
     everyone, _ = panel_rows(c, labelled=False)
     out = out_dir or new_run_dir(spark, "models")
     fitted = fit_many(list(models.MODEL_NAMES), rows, len(probes))
-    results = []
+    scored = []
     for name, f in fitted.items():
         before = f.score(everyone).select("sample_id", F.col("y_pred_prob").alias("before"))
         path = f.save(spark, f"{out}/{name}")
@@ -110,9 +111,9 @@ def model_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None)
         diff = again.join(before, "sample_id").where(F.col("before") != F.col("y_pred_prob")).limit(1).count()
         if diff:
             raise RuntimeError(f"reloaded {name} scores differently from the saved model")
-        results.append(again.select("sample_id", F.lit(name).alias("model"), "y_pred", "y_pred_prob"))
-    out_df = results[0]
-    for r in results[1:]:
+        scored.append(again.select("sample_id", F.lit(name).alias("model"), "y_pred", "y_pred_prob"))
+    out_df = scored[0]
+    for r in scored[1:]:
         out_df = out_df.unionByName(r)
     return out_df
 
@@ -150,11 +151,22 @@ def train_models(c: Cohort, out: str, panel_name: str = DEFAULT_PANEL, test_size
                                                     "scaler": f"{out}/scaler"}
 
 
+def trained(spark: SparkSession, root: str, panel_name: str = DEFAULT_PANEL, test_size: float = 0.2,
+            seed: int = 42) -> tuple[DataFrame, dict]:
+    """The training job's saved models and metrics, reused when the same inputs were trained before."""
+    out = results.result_path(spark, root, "train", {"panel": panel_name, "test_size": test_size, "seed": seed})
+    artefacts = {"models": {n: f"{out}/models/{n}" for n in models.MODEL_NAMES},
+                 "features": f"{out}/features", "scaler": f"{out}/scaler"}
+    if results.is_complete(f"{out}/validation"):
+        return spark.read.parquet(f"{out}/validation"), artefacts
+    return train_models(Cohort.read(spark, root), out, panel_name, test_size, seed)
+
+
 def train_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Whole training job on the chosen panel; validation metrics per model."""
-    c = Cohort.read(spark, root)
-    metrics, _ = train_models(c, out_dir or new_run_dir(spark, "train"))
-    return metrics
+    if out_dir:
+        return train_models(Cohort.read(spark, root), out_dir)[0]
+    return trained(spark, root)[0]
 
 
 def score_batch(spark: SparkSession, c: Cohort, artefacts: dict) -> DataFrame:
@@ -184,10 +196,10 @@ def score_batch(spark: SparkSession, c: Cohort, artefacts: dict) -> DataFrame:
 
 
 def score_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Whole scoring job: train and save the models, then score every measured sample from the saved files."""
+    """Whole scoring job: score every measured sample with the models saved by the training job."""
     c = Cohort.read(spark, root)
     out = out_dir or new_run_dir(spark, "score")
-    _, artefacts = train_models(c, f"{out}/train")
+    _, artefacts = trained(spark, root)
     preds = score_batch(spark, c, artefacts)
     write_json(preds, f"{out}/predictions", partition_by=["model"])
     return spark.read.json(f"{out}/predictions",

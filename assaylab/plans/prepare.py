@@ -19,8 +19,11 @@ def ingest_measurements(spark: SparkSession, root: str, out_dir: str | None = No
     """
     c = Cohort.read(spark, root)
     out = out_dir or new_run_dir(spark, "ingest")
+    flagged = c.flagged.persist()  # both outputs read one scan and one shuffle
     write_parquet(c.quarantine, f"{out}/quarantine")
-    return write_and_read(c.clean, f"{out}/measurements_clean")
+    result = write_and_read(c.clean, f"{out}/measurements_clean")
+    flagged.unpersist()
+    return result
 
 
 def measurement_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -33,7 +36,7 @@ def measurement_quarantine(spark: SparkSession, root: str, out_dir: str | None =
 def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per chip delivery audit: repeats, rejects, missing values, late blocks, unmatched samples."""
     c = Cohort.read(spark, root)
-    return ingest.delivery_audit(c.tables.measurements, c.flagged, c.tables.sample_meta,
+    return ingest.delivery_audit(c.tables.measurements, c.tables.probes, c.tables.sample_meta,
                                  c.tables.assay_runs)
 
 
@@ -122,7 +125,7 @@ def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Each panel row checked against the catalogue and the measured data."""
     c = Cohort.read(spark, root)
     from ..operators.panels import panel_coverage as cover
-    return cover(c.tables.probe_panels, c.tables.probes, c.flagged)
+    return cover(c.tables.probe_panels, c.tables.probes, c.flagged_values)
 
 
 def project_features(spark: SparkSession, root: str, panel_name: str = DEFAULT_PANEL) -> DataFrame:

@@ -87,7 +87,7 @@ def probe_histogram(spark: SparkSession, root: str, probe: str | None = None,
         probe = first[0]["probe_id"]
     if c.missing_from_catalogue([probe]):
         raise ValueError(f"probe {probe!r} is not in the catalogue")
-    vals = c.flagged.where((F.col("probe_id") == probe) & F.col("in_catalogue"))
+    vals = c.flagged_values.where((F.col("probe_id") == probe) & F.col("in_catalogue"))
     return explore.histogram(vals, "value")
 
 
@@ -101,7 +101,7 @@ def ranked_value_profile(spark: SparkSession, root: str) -> DataFrame:
 def approx_probe_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of every probe's raw distinct values."""
     c = Cohort.read(spark, root)
-    return explore.approx_quantiles(c.flagged.where(F.col("in_catalogue")))
+    return explore.approx_quantiles(c.flagged_values.where(F.col("in_catalogue")))
 
 
 def _panel_predictions(c: Cohort, panel_name: str) -> DataFrame:

@@ -63,7 +63,7 @@ def test_pca_matches_numpy_eigen(spark, small):
     got = components.pca_transform(spark, small).toPandas()
     row = {sid: i for i, sid in enumerate(kept)}
     for _, r in got.iterrows():
-        assert abs(r["score"] - want[row[r["sample_id"]], r["component"] - 1]) < 1e-6
+        assert abs(r["score"] - want[row[int(r["sample_id"])], int(r["component"]) - 1]) < 1e-6
     choice = components.pca_by_variance(spark, small).first()
     assert 10 <= choice["n_components"] <= 30
 
