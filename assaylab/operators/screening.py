@@ -158,16 +158,16 @@ def _gram_blocks(c: int):
         saa = (x0 * x0).T @ mf
         sab = x0.T @ x0
         a_idx, b_idx = np.triu_indices(c, k=1)
-        big = np.inf
-        mina = np.empty(len(a_idx)); maxa = np.empty(len(a_idx))
-        minb = np.empty(len(a_idx)); maxb = np.empty(len(a_idx))
-        for j, (a, b) in enumerate(zip(a_idx, b_idx)):
-            both = m[:, a] & m[:, b]
-            if both.any():
-                mina[j] = x[both, a].min(); maxa[j] = x[both, a].max()
-                minb[j] = x[both, b].min(); maxb[j] = x[both, b].max()
-            else:
-                mina[j] = big; maxa[j] = -big; minb[j] = big; maxb[j] = -big
+        # lo[a, b] / hi[a, b]: range of probe a over the rows where both a and b are present
+        lo = np.empty((c, c))
+        hi = np.empty((c, c))
+        for a in range(c):
+            both = m[:, a:a + 1] & m
+            col = x[:, a:a + 1]
+            lo[a] = np.where(both, col, np.inf).min(axis=0)
+            hi[a] = np.where(both, col, -np.inf).max(axis=0)
+        mina, maxa = lo[a_idx, b_idx], hi[a_idx, b_idx]
+        minb, maxb = lo[b_idx, a_idx], hi[b_idx, a_idx]
         yield pd.DataFrame({
             "a": a_idx.astype(np.int32), "b": b_idx.astype(np.int32),
             "n": n[a_idx, b_idx].astype(np.int64),

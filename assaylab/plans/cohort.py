@@ -138,6 +138,11 @@ class Cohort:
     def catalogue(self) -> DataFrame:
         return _keep(metadata.feature_catalogue(self.tables.probes))
 
+    @cached_property
+    def n_probes(self) -> int:
+        """Number of catalogue probes (feature positions 1..n_probes)."""
+        return self.catalogue.where(F.col("kind") != "covariate").count()
+
     @cached_property
     def catalogue_probes(self) -> list[str]:
         """Catalogue probe ids in feature order (a reference table, read to the driver)."""

@@ -22,7 +22,7 @@ def neighbour_best(c: Cohort) -> DataFrame:
     cols = [F.col(n).alias(n) for n in ("sample_id", "pos", "vals")]
     targets = packed.where(F.col("y").isNull()).select(*cols)
     donors = packed.where(F.col("y").isNotNull()).select(*cols)
-    p = len(c.catalogue_probes)
+    p = c.n_probes
     return neighbors.exact_neighbours(targets, donors, p, targets.count(), donors.count())
 
 
@@ -33,7 +33,7 @@ def approx_neighbours(c: Cohort) -> DataFrame:
     zvals = c.z.select("sample_id", "probe_id", F.col("z").alias("value"))
     packed_z = neighbors.pack_samples(zvals, c.catalogue).select(
         "sample_id", F.col("pos").alias("zpos"), F.col("vals").alias("zvals"))
-    return neighbors.approximate_neighbours(packed.persist(), packed_z, len(c.catalogue_probes))
+    return neighbors.approximate_neighbours(packed.persist(), packed_z, c.n_probes)
 
 
 def approx_nearest_neighbors(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ def top_k(scores: DataFrame, score_col: str, k: int, out_col: str | None = None)
 
 
 def k_for(c: Cohort, m: int) -> int:
-    return min(2 * m, len(c.catalogue_probes))
+    return min(2 * m, c.n_probes)
 
 
 def anova_list(c: Cohort, m: int, rows: DataFrame | None = None) -> DataFrame:
