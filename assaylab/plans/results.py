@@ -1,8 +1,8 @@
 """Results written by a job and reused by later jobs with the same inputs and parameters.
 
 A result's folder under the shared work folder is named by a hash of the input
-files (names, sizes, modification times) and the parameters, so a changed
-delivery or setting never reads a stale result.
+files (names, sizes, modification times), the parameters and the package
+version, so a changed delivery, setting or release never reads a stale result.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import SparkSession
 
+from .. import __version__
 from ..session import is_local_fs, local_path, work_root
 
 
@@ -28,7 +29,7 @@ def fingerprint(root: str) -> list:
 
 
 def result_path(spark: SparkSession, root: str, what: str, params: dict) -> str:
-    key = json.dumps([what, fingerprint(root), params], sort_keys=True, default=str)
+    key = json.dumps([what, __version__, fingerprint(root), params], sort_keys=True, default=str)
     return f"{work_root(spark)}/results/{what}-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -21,19 +24,21 @@ def work_root(spark: SparkSession) -> str:
     that tests and single-machine runs work out of the box.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[app]
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "before running assaylab jobs on a cluster"
         )
     root = tempfile.mkdtemp(prefix="assaylab-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
+    _LOCAL_ROOTS[app] = root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{root}/checkpoints")
     return root
 
 
