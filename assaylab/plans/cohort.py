@@ -42,14 +42,15 @@ class Cohort:
     """Shared, lazily built stages of the cohort preparation."""
 
     def __init__(self, spark: SparkSession, tables: CohortTables,
-                 unreliable_share: float = samples.UNRELIABLE_SHARE):
+                 unreliable_share: float = samples.UNRELIABLE_SHARE, root: str | None = None):
         self.spark = spark
         self.tables = tables
         self.unreliable_share = unreliable_share
+        self.root = root  # the folder the tables came from, when read from one
 
     @classmethod
     def read(cls, spark: SparkSession, root: str, **kw) -> "Cohort":
-        return cls(spark, CohortTables.read(spark, root), **kw)
+        return cls(spark, CohortTables.read(spark, root), root=root, **kw)
 
     # ---- ingest -----------------------------------------------------------------
     @cached_property

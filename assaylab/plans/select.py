@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from ..operators import models, screening, splits
 from ..session import bounded_broadcast, cut_lineage, new_run_dir
+from . import results
 from .cohort import DEFAULT_SIGNATURE_PANEL, Cohort
 from .screen import candidate_matrix
 
@@ -52,8 +53,7 @@ def _all_probe_rows(c: Cohort, rows: DataFrame | None) -> tuple[DataFrame, list[
     return cut_lineage(models.catalogue_matrix(c.z, labels, positions, len(probes))), probes
 
 
-def lasso_coefficients(c: Cohort, rows: DataFrame | None = None) -> DataFrame:
-    """``probe_id, coef`` of the L1 logistic model (C = 1) over every probe's z (missing as 0)."""
+def _fit_lasso(c: Cohort, rows: DataFrame | None) -> DataFrame:
     data, probes = _all_probe_rows(c, rows)
     n = data.count()
     fit = models.lasso(n).fit(models._mllib_frame(data, n).cache())
@@ -61,6 +61,20 @@ def lasso_coefficients(c: Cohort, rows: DataFrame | None = None) -> DataFrame:
     return c.spark.createDataFrame([(p, float(w)) for p, w in zip(probes, coefs)], "probe_id string, coef double")
 
 
+def lasso_coefficients(c: Cohort, rows: DataFrame | None = None) -> DataFrame:
+    """``probe_id, coef`` of the L1 logistic model (C = 1) over every probe's z (missing as 0).
+
+    The fit over all labelled kept samples is shared by several jobs, so it
+    is kept as a result of the cohort folder.
+    """
+    if rows is not None or c.root is None:
+        return _fit_lasso(c, rows)
+    path = results.result_path(c.spark, c.root, "lasso", {})
+    if not results.is_complete(path):
+        _fit_lasso(c, None).write.mode("overwrite").parquet(path)
+    return c.spark.read.parquet(path)
+
+
 def lasso_list(c: Cohort, m: int, rows: DataFrame | None = None, coefs: DataFrame | None = None) -> DataFrame:
     coefs = coefs if coefs is not None else lasso_coefficients(c, rows)
     return top_k(coefs.withColumn("abs_coef", F.abs("coef")), "abs_coef", k_for(c, m))
@@ -163,6 +177,17 @@ def training_rows(c: Cohort, test_size: float = SELECTION_TEST_SIZE, seed: int =
     return splits.holdout_split(c.labelled, test_size, seed).where(~F.col("is_test")).select("sample_id")
 
 
+def selected_list(spark: SparkSession, root: str, m: int = DEFAULT_M) -> list[str]:
+    """The selection on the selection training rows, kept as a result of the cohort folder."""
+    path = results.result_path(spark, root, "selection", {"m": m})
+    if not results.is_complete(path):
+        c = Cohort.read(spark, root)
+        names = selection(c, m, training_rows(c))
+        _ranked(spark, names, "rank int, probe_id string").write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path).collect()
+    return [r["probe_id"] for r in sorted(rows, key=lambda r: r["rank"])]
+
+
 # ---- registered jobs ----------------------------------------------------------------
 
 def select_anova(spark: SparkSession, root: str, m: int = DEFAULT_M) -> DataFrame:
@@ -212,8 +237,7 @@ def backfill_features(spark: SparkSession, root: str, panel_name: str = DEFAULT_
 def select_features(spark: SparkSession, root: str, m: int = DEFAULT_M, chosen: list[str] | None = None,
                     out_dir: str | None = None) -> DataFrame:
     """The whole selection on the selection training rows; the list is saved for training and scoring."""
-    c = Cohort.read(spark, root)
-    names = list(chosen) if chosen else selection(c, m, training_rows(c))
+    names = list(chosen) if chosen else selected_list(spark, root, m)
     out = _ranked(spark, names, "rank int, probe_id string")
     path = f"{out_dir or new_run_dir(spark, 'selection')}/features"
     out.write.mode("overwrite").parquet(path)
