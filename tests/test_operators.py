@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylab.functions.labels import activity_score, response_label
-from assaylab.operators import evaluate, explore, neighbors, samples, splits
+from assaylab.operators import evaluate, explore, neighbors, pca, samples, splits
 from assaylab.plans.select import backfill, prune
 
 
@@ -124,3 +124,37 @@ def test_exact_auc_counts_ties_half(spark):
     s1, s0 = [0.5, 0.9], [0.5, 0.1]
     brute = np.mean([1.0 if a > b else 0.5 if a == b else 0.0 for a in s1 for b in s0])
     assert auc == brute
+
+
+@pytest.mark.parametrize("limit", [6000, 3])
+def test_components_equal_dense_eigen_on_both_paths(spark, limit):
+    """Exact Gram path and subspace iteration both equal numpy; one sample has no entry, one feature is empty."""
+    rng = np.random.default_rng(7)
+    n, p = 12, 9
+    x = rng.normal(size=(n, p)) * np.linspace(3.0, 0.5, p)
+    x[4, :] = 0.0    # a sample with every feature 0: no rows at all
+    x[:, 6] = 0.0    # a feature never present
+    x[rng.random((n, p)) < 0.2] = 0.0
+    rows = [(int(s), f"f{j}", j + 1, float(x[s, j])) for s in range(n) for j in range(p) if x[s, j] != 0.0]
+    feats = spark.createDataFrame(rows, "sample_id long, feature string, position int, x double")
+    smp = spark.createDataFrame([(s,) for s in range(n)], "sample_id long")
+    cat = spark.createDataFrame([(f"f{j}", j + 1) for j in range(p)], "feature string, position int")
+    cov = np.cov(x, rowvar=False)
+    ev, vec = np.linalg.eigh(cov)
+    order = np.argsort(ev)[::-1]
+    ev, vec = ev[order], vec[:, order]
+    fit = pca.fit_pca(feats, smp, cat, 4, max_short_side=limit)
+    comps = sorted(fit.components.collect(), key=lambda r: r["component"])
+    assert [r["component"] for r in comps] == [1, 2, 3, 4]
+    for r in comps:
+        assert math.isclose(r["variance"], ev[r["component"] - 1], rel_tol=1e-9)
+        assert math.isclose(r["cumulative_ratio"], ev[: r["component"]].sum() / np.trace(cov), rel_tol=1e-9)
+    lo = fit.loadings.toPandas()
+    for c in range(4):
+        v = vec[:, c]
+        j = int(np.argmax(np.abs(v)))
+        v = v if v[j] > 0 else -v
+        got = lo[lo["component"] == c + 1].sort_values("position")["loading"].to_numpy()
+        assert np.allclose(got, v, atol=1e-8)
+    means = fit.means.toPandas().sort_values("position")["mean"].to_numpy()
+    assert np.allclose(means, x.mean(axis=0))
