@@ -1,12 +1,13 @@
 """Measurement ingest: de-duplication, quarantine and the long expression matrix.
 
-Shuffle plan.  The distinct measurement rows are hash-partitioned once on
-``(sample_id, probe_id)``.  That partitioning satisfies both the de-duplication
-on ``(sample_id, run_id, probe_id)`` and the replicate average on
-``(sample_id, probe_id)``, so the largest table crosses the network once.
-The catalogue check is a map-side join against the size-checked broadcast
-probe list.  The pooled reference sample (about a tenth of all rows) is spread
-over all probes by the two-column key, so it forms no hot partition.
+Shuffle plan.  Exact repeats are removed by a whole-row ``distinct``, which
+collapses copies map-side before its exchange hashes on every column.  A
+group of identical copies, however large, therefore leaves each map task as
+one row, and the distinct rows of one key spread over all reducers.  The
+replicate average on ``(sample_id, probe_id)`` is a partial aggregate too,
+so the pooled reference sample (about a tenth of all rows, on every chip)
+reaches its reducers already summed per map task.  The catalogue check is a
+map-side join against the size-checked broadcast probe list.
 """
 
 from __future__ import annotations
@@ -35,15 +36,15 @@ def catalogue_ids(probes: DataFrame) -> DataFrame:
 
 
 def distinct_measurements(measurements: DataFrame, columns: list[str] = MEASUREMENT_COLUMNS) -> DataFrame:
-    """Exact repeats counted once, partitioned by ``(sample_id, probe_id)``.
+    """Exact repeats counted once.
 
     Rows equal in the key are copies, so a whole-row ``distinct`` removes
-    exactly the repeats.  It plans as a hash aggregate, where a key-only
-    de-duplication carrying string and timestamp columns would sort.
+    exactly the repeats.  It plans as a hash aggregate with a map-side
+    partial step, where a key-only de-duplication carrying string and
+    timestamp columns would sort, and where a shuffle first would send every
+    copy of a hot row to one task.
     """
-    return (measurements.select(*columns)
-            .repartition("sample_id", "probe_id")
-            .distinct())
+    return measurements.select(*columns).distinct()
 
 
 def flag_measurements(measurements: DataFrame, probes: DataFrame,
@@ -85,12 +86,12 @@ def delivery_audit(measurements: DataFrame, probes: DataFrame, sample_meta: Data
                    assay_runs: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Per chip: delivered rows, repeats, rejects, missing values, late blocks, unmatched samples.
 
-    One scan and one shuffle: distinct rows are counted with their number of
-    copies, so delivered rows are the sum of copies and repeats the excess.
-    The run and block aggregates share that exchange.
+    One scan: distinct rows are counted with their number of copies (summed
+    map-side first, so a hot group of copies costs one row per task), and
+    delivered rows are the sum of copies and repeats the excess.  The run and
+    block aggregates read that counted table with partial aggregation.
     """
     counted = (measurements.select(*MEASUREMENT_COLUMNS)
-               .repartition("sample_id", "probe_id")
                .groupBy(*MEASUREMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
                .join(catalogue_ids(probes), "probe_id", "left")
                .withColumn("in_catalogue", F.coalesce(F.col("in_catalogue"), F.lit(False))))

@@ -55,8 +55,7 @@ class Cohort:
     # ---- ingest -----------------------------------------------------------------
     @cached_property
     def flagged(self) -> DataFrame:
-        # Not persisted: a cached plan hides its partitioning from the optimizer,
-        # and the matrix aggregate would then shuffle the largest table twice.
+        # Not persisted: most jobs read only the narrower value projection below.
         return ingest.flag_measurements(self.tables.measurements, self.tables.probes)
 
     @cached_property

@@ -24,11 +24,14 @@ SELECTION_TEST_SIZE = 0.15
 
 
 def top_k(scores: DataFrame, score_col: str, k: int, out_col: str | None = None) -> DataFrame:
-    """The ``k`` highest non-NULL scores, ties to the smaller probe id, ranked from 1."""
-    w = Window.orderBy(F.col(score_col).desc(), F.col("probe_id"))
-    return (scores.where(F.col(score_col).isNotNull())
-            .withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
+    """The ``k`` highest non-NULL scores, ties to the smaller probe id, ranked from 1.
+
+    The ordered limit keeps ``k`` rows per partition and merges them, so only
+    the ``k`` winners are numbered in one task, never the whole catalogue.
+    """
+    order = [F.col(score_col).desc(), F.col("probe_id")]
+    top = scores.where(F.col(score_col).isNotNull()).orderBy(*order).limit(k)
+    return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
             .select("rank", "probe_id", F.col(score_col).alias(out_col or score_col)))
 
 
