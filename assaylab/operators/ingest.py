@@ -48,14 +48,16 @@ def distinct_measurements(measurements: DataFrame, columns: list[str] = MEASUREM
 
 
 def flag_measurements(measurements: DataFrame, probes: DataFrame,
-                      columns: list[str] = MEASUREMENT_COLUMNS) -> DataFrame:
+                      columns: list[str] = MEASUREMENT_COLUMNS, dedupe: bool = True) -> DataFrame:
     """Distinct measurement rows with ``in_catalogue`` and a quarantine ``reason``.
 
     ``reason`` is ``unknown_probe`` for an id outside the catalogue (exact,
     case-sensitive), else ``nan_value`` for a NaN value, else NULL.  A NULL
-    value is a missing measurement and is not a fault.
+    value is a missing measurement and is not a fault.  ``dedupe=False``
+    keeps exact repeats, for set-valued aggregates that repeats cannot change.
     """
-    rows = distinct_measurements(measurements, columns).join(catalogue_ids(probes), "probe_id", "left")
+    base = distinct_measurements(measurements, columns) if dedupe else measurements.select(*columns)
+    rows = base.join(catalogue_ids(probes), "probe_id", "left")
     in_cat = F.coalesce(F.col("in_catalogue"), F.lit(False))
     reason = (F.when(~in_cat, F.lit(UNKNOWN_PROBE))
               .when(F.isnan("value"), F.lit(NAN_VALUE)))

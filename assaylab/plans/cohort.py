@@ -71,6 +71,13 @@ class Cohort:
     def clean_values(self) -> DataFrame:
         return ingest.clean_measurements(self.flagged_values, ingest.VALUE_COLUMNS)
 
+    @cached_property
+    def clean_chips(self) -> DataFrame:
+        """Clean ``(sample_id, run_id, value)`` rows with repeats kept: enough to count chips."""
+        rows = ingest.flag_measurements(self.tables.measurements, self.tables.probes,
+                                        ["sample_id", "run_id", "probe_id", "value"], dedupe=False)
+        return ingest.clean_measurements(rows, ["sample_id", "run_id", "value"])
+
     @cached_property
     def quarantine(self) -> DataFrame:
         return ingest.quarantined_measurements(self.flagged)
@@ -86,7 +93,8 @@ class Cohort:
 
     @cached_property
     def joined(self) -> DataFrame:
-        measured = samples.measured_samples(self.clean_values, self.matrix)
+        # Chips per sample are a set, which repeats cannot change: no distinct pass.
+        measured = samples.measured_samples(self.clean_chips, self.matrix)
         return _keep(samples.join_metadata(measured, self.tables.sample_meta))
 
     @cached_property
