@@ -42,8 +42,7 @@ def start_ingest(spark: SparkSession, landing: str, probes: DataFrame, out_dir:
     ``out_dir/clean`` and ``out_dir/quarantine`` receive one partition per
     micro-batch.
     """
-    catalogue = probes.select("probe_id").distinct().withColumn("in_catalogue", F.lit(True))
-    cat = F.broadcast(catalogue.cache())
+    cat = ingest.catalogue_ids(probes.cache())  # broadcast only after a count proves it small
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.join(cat, "probe_id", "left")

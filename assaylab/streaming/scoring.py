@@ -28,7 +28,7 @@ def start_scoring_stream(spark: SparkSession, landing: str, probes: DataFrame, s
     """Start the scoring stream with saved models, feature list and scaling statistics."""
     feats = [r["probe_id"] for r in sorted(spark.read.parquet(artefacts["features"]).collect(),
                                            key=lambda r: r["rank"])]
-    stats = F.broadcast(spark.read.parquet(artefacts["scaler"]).select("probe_id", "mean", "std_pop").cache())
+    stats = bounded_broadcast(spark.read.parquet(artefacts["scaler"]).select("probe_id", "mean", "std_pop").cache())
     fitted = {name: models.load(spark, name, path) for name, path in artefacts["models"].items()}
     wanted = (probes.select("probe_id").distinct()
               .where(F.col("probe_id").isin(*feats)).cache())
