@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ingest, metadata, scaling
+from ..operators import ingest, metadata, replicates, scaling
 from ..session import bounded_broadcast, new_run_dir
 from ..sources.sinks import write_and_read, write_parquet
 from .cohort import DEFAULT_PANEL, Cohort
@@ -26,6 +26,11 @@ def ingest_measurements(spark: SparkSession, root: str, out_dir: str | None = No
     return result
 
 
+def replicate_concordance(spark: SparkSession, root: str, min_r: float = replicates.MIN_R) -> DataFrame:
+    """Each chip of a sample measured more than once, against the mean of its other chips."""
+    return replicates.replicate_concordance(Cohort.read(spark, root).clean_values, min_r)
+
+
 def measurement_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Measurement rows rejected on ingest, each once, with the reason."""
     c = Cohort.read(spark, root)

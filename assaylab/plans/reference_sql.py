@@ -100,6 +100,32 @@ FROM raw JOIN dist USING (run_id) JOIN bstats USING (run_id)
 
 SAMPLE_PROBE_MATRIX_SQL = COHORT_STAGES + "SELECT sample_id, probe_id, value, n_runs FROM mat"
 
+# Each chip of a multi-chip sample against the leave-one-out mean of its other chips.
+REPLICATE_CONCORDANCE_SQL = COHORT_STAGES + """
+, rv AS (SELECT sample_id, run_id, probe_id, value FROM clean WHERE value IS NOT NULL),
+multi AS (SELECT sample_id FROM rv GROUP BY sample_id HAVING count(DISTINCT run_id) >= 2),
+ps AS (
+  SELECT sample_id, probe_id, sum(value) AS s, count(*) AS c
+  FROM rv WHERE sample_id IN (SELECT sample_id FROM multi) GROUP BY sample_id, probe_id
+),
+xo AS (
+  SELECT rv.sample_id, rv.run_id, rv.value AS x, (ps.s - rv.value) / (ps.c - 1) AS o
+  FROM rv JOIN ps USING (sample_id, probe_id) WHERE ps.c >= 2
+),
+g AS (
+  SELECT sample_id, run_id, count(*) AS n_probes, covar_pop(x, o) AS cxo,
+         var_pop(x) AS vx, var_pop(o) AS vo
+  FROM xo GROUP BY sample_id, run_id
+),
+rr AS (
+  SELECT sample_id, run_id, n_probes,
+         CASE WHEN n_probes >= 2 AND vx > 0 AND vo > 0
+              THEN greatest(-1.0, least(1.0, cxo / sqrt(vx * vo))) END AS r
+  FROM g
+)
+SELECT sample_id, run_id, n_probes, r, (r IS NULL OR r < 0.9) AS discordant FROM rr
+"""
+
 GENDER_DICTIONARY_SQL = """
 WITH g AS (SELECT gender, count(*) AS n_samples FROM sample_meta GROUP BY gender)
 SELECT gender,

@@ -16,6 +16,8 @@ CASES = [
     ("delivery_audit", prepare.delivery_audit, rs.DELIVERY_AUDIT_SQL, ["run_id"]),
     ("sample_probe_matrix", prepare.sample_probe_matrix, rs.SAMPLE_PROBE_MATRIX_SQL,
      ["sample_id", "probe_id"]),
+    ("replicate_concordance", prepare.replicate_concordance, rs.REPLICATE_CONCORDANCE_SQL,
+     ["sample_id", "run_id"]),
     ("preprocess_metadata", prepare.preprocess_metadata, rs.PREPROCESS_METADATA_SQL, ["sample_id"]),
     ("encode_gender", prepare.encode_gender, rs.GENDER_DICTIONARY_SQL, ["gender"]),
     ("upsert_labels", prepare.upsert_labels, rs.UPSERT_LABELS_SQL, ["sample_id"]),
