@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ingest, metadata, replicates, scaling
+from ..operators import drift, ingest, metadata, replicates, scaling
 from ..session import bounded_broadcast, new_run_dir
 from ..sources.sinks import write_and_read, write_parquet
 from .cohort import DEFAULT_PANEL, Cohort
@@ -31,6 +31,14 @@ def replicate_concordance(spark: SparkSession, root: str, min_r: float = replica
     return replicates.replicate_concordance(Cohort.read(spark, root).clean_values, min_r)
 
 
+def run_drift(spark: SparkSession, root: str, panel_name: str = drift.HOUSEKEEPING_PANEL,
+              max_shift: float = drift.MAX_SHIFT) -> DataFrame:
+    """Each chip's housekeeping-probe shift against the cohort, with its lab and platform."""
+    c = Cohort.read(spark, root)
+    panel = c.tables.probe_panels.where(F.col("panel_name") == panel_name)
+    return drift.run_drift(c.clean_values, panel, c.tables.assay_runs, max_shift)
+
+
 def measurement_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Measurement rows rejected on ingest, each once, with the reason."""
     c = Cohort.read(spark, root)

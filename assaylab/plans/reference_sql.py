@@ -126,6 +126,24 @@ rr AS (
 SELECT sample_id, run_id, n_probes, r, (r IS NULL OR r < 0.9) AS discordant FROM rr
 """
 
+# Per chip: mean shift of housekeeping-probe chip medians against their cohort medians.
+RUN_DRIFT_SQL = COHORT_STAGES + """
+, hk AS (SELECT DISTINCT probe_id FROM probe_panels WHERE panel_name = 'housekeeping'),
+chip AS (
+  SELECT run_id, probe_id, median(value) AS chip_median FROM clean
+  WHERE value IS NOT NULL AND probe_id IN (SELECT probe_id FROM hk) GROUP BY run_id, probe_id
+),
+co AS (SELECT probe_id, median(chip_median) AS cohort_median FROM chip GROUP BY probe_id),
+sh AS (
+  SELECT run_id, count(*) AS n_probes, avg(chip_median - cohort_median) AS shift
+  FROM chip JOIN co USING (probe_id) GROUP BY run_id
+),
+runs AS (SELECT run_id, any_value(lower(trim(lab))) AS lab, any_value(platform) AS platform
+         FROM assay_runs GROUP BY run_id)
+SELECT sh.run_id, runs.lab, runs.platform, sh.n_probes, sh.shift, abs(sh.shift) > 0.5 AS drifted
+FROM sh LEFT JOIN runs USING (run_id)
+"""
+
 GENDER_DICTIONARY_SQL = """
 WITH g AS (SELECT gender, count(*) AS n_samples FROM sample_meta GROUP BY gender)
 SELECT gender,

@@ -18,6 +18,7 @@ CASES = [
      ["sample_id", "probe_id"]),
     ("replicate_concordance", prepare.replicate_concordance, rs.REPLICATE_CONCORDANCE_SQL,
      ["sample_id", "run_id"]),
+    ("run_drift", prepare.run_drift, rs.RUN_DRIFT_SQL, ["run_id"]),
     ("preprocess_metadata", prepare.preprocess_metadata, rs.PREPROCESS_METADATA_SQL, ["sample_id"]),
     ("encode_gender", prepare.encode_gender, rs.GENDER_DICTIONARY_SQL, ["gender"]),
     ("upsert_labels", prepare.upsert_labels, rs.UPSERT_LABELS_SQL, ["sample_id"]),
