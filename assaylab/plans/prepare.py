@@ -28,7 +28,8 @@ def ingest_measurements(spark: SparkSession, root: str, out_dir: str | None = No
 
 def replicate_concordance(spark: SparkSession, root: str, min_r: float = replicates.MIN_R) -> DataFrame:
     """Each chip of a sample measured more than once, against the mean of its other chips."""
-    return replicates.replicate_concordance(Cohort.read(spark, root).clean_values, min_r)
+    c = Cohort.read(spark, root)
+    return replicates.replicate_concordance(c.clean_values, c.clean_chips, min_r)
 
 
 def run_drift(spark: SparkSession, root: str, panel_name: str = drift.HOUSEKEEPING_PANEL,
