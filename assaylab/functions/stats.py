@@ -27,5 +27,9 @@ def pearson_from_moments(n: Column, cov_pop: Column, var_x: Column, var_y: Colum
 
 
 def clamp_unit(c: Column) -> Column:
-    """Clamp a correlation into [-1, 1] against rounding."""
-    return F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0))
+    """Clamp a correlation into [-1, 1] against rounding; NULL stays NULL.
+
+    ``greatest`` and ``least`` skip NULL arguments, so the guard is needed:
+    without it an undefined correlation would come out as -1.
+    """
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0)))

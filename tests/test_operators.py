@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylab.functions.labels import activity_score, response_label
-from assaylab.operators import evaluate, explore, neighbors, pca, samples, splits
+from assaylab.operators import drift, evaluate, explore, neighbors, pca, replicates, samples, splits
 from assaylab.plans.select import backfill, prune
 
 
@@ -158,3 +158,82 @@ def test_components_equal_dense_eigen_on_both_paths(spark, limit):
         assert np.allclose(got, v, atol=1e-8)
     means = fit.means.toPandas().sort_values("position")["mean"].to_numpy()
     assert np.allclose(means, x.mean(axis=0))
+
+
+def _brute_r(x, o):
+    x, o = np.asarray(x, float), np.asarray(o, float)
+    if len(x) < 2 or x.var() == 0 or o.var() == 0:
+        return None
+    return float(np.mean((x - x.mean()) * (o - o.mean())) / math.sqrt(x.var() * o.var()))
+
+
+def test_replicate_concordance_against_leave_one_out_brute_force(spark):
+    """Three chips of one sample, a constant chip, a one-probe overlap and a single-chip sample."""
+    rows = [
+        (1, 10, "a", 5.0), (1, 10, "b", 7.0), (1, 10, "c", 9.0), (1, 10, "d", 4.0),
+        (1, 11, "a", 5.5), (1, 11, "b", 6.5), (1, 11, "c", 9.5), (1, 11, "d", None),
+        (1, 12, "a", 8.0), (1, 12, "b", 8.0), (1, 12, "c", 8.0),
+        (2, 20, "a", 3.0), (2, 20, "b", 4.0), (2, 21, "b", 4.5), (2, 21, "e", 1.0),
+        (3, 30, "a", 2.0), (3, 30, "b", 3.0),
+    ]
+    df = spark.createDataFrame(rows, "sample_id long, run_id long, probe_id string, value double")
+    got = {(r["sample_id"], r["run_id"]): r for r in replicates.replicate_concordance(df).collect()}
+    vals = {}
+    for s, run, p, v in rows:
+        if v is not None:
+            vals.setdefault((s, p), {})[run] = v
+    want = {}
+    for (s, p), by_run in vals.items():
+        for run, v in by_run.items():
+            others = [w for r2, w in by_run.items() if r2 != run]
+            if others:
+                want.setdefault((s, run), ([], []))
+                want[(s, run)][0].append(v)
+                want[(s, run)][1].append(sum(others) / len(others))
+    assert set(got) == set(want) == {(1, 10), (1, 11), (1, 12), (2, 20), (2, 21)}
+    for k, (x, o) in want.items():
+        r = _brute_r(x, o)
+        assert got[k]["n_probes"] == len(x)
+        assert (got[k]["r"] is None) == (r is None)
+        if r is not None:
+            assert abs(got[k]["r"] - r) < 1e-12
+        assert got[k]["discordant"] == (r is None or r < replicates.MIN_R)
+    assert got[(1, 12)]["r"] is None and got[(2, 20)]["n_probes"] == 1
+
+
+def test_run_drift_uses_chip_medians_and_folds_lab_spelling(spark):
+    """Two housekeeping probes on three chips; one chip carries an unlogged outlier."""
+    rows = [
+        (1, 10, "h1", 8.0), (2, 10, "h1", 8.2), (3, 10, "h1", 50000.0), (1, 10, "h2", 6.0),
+        (4, 11, "h1", 9.0), (5, 11, "h1", 9.2), (4, 11, "h2", 7.0),
+        (6, 12, "h1", 8.1), (6, 12, "h2", 6.1), (6, 12, "x", 1.0),
+    ]
+    clean = spark.createDataFrame(rows, "sample_id long, run_id long, probe_id string, value double")
+    panel = spark.createDataFrame([("h1",), ("h2",), ("h2",)], "probe_id string")
+    runs = spark.createDataFrame([(10, "North Lab ", "v2"), (11, "north lab", "v2.1")],
+                                 "run_id long, lab string, platform string")
+    got = {r["run_id"]: r for r in drift.run_drift(clean, panel, runs).collect()}
+    chip = {(10, "h1"): 8.2, (10, "h2"): 6.0, (11, "h1"): 9.1, (11, "h2"): 7.0,
+            (12, "h1"): 8.1, (12, "h2"): 6.1}
+    cohort = {p: float(np.median([v for (r, q), v in chip.items() if q == p])) for p in ("h1", "h2")}
+    for run in (10, 11, 12):
+        shift = np.mean([chip[(run, p)] - cohort[p] for p in ("h1", "h2")])
+        assert got[run]["n_probes"] == 2
+        assert abs(got[run]["shift"] - shift) < 1e-12
+        assert got[run]["drifted"] == (abs(shift) > drift.MAX_SHIFT)
+    assert got[10]["lab"] == got[11]["lab"] == "north lab"
+    assert got[12]["lab"] is None and got[11]["drifted"]
+
+
+def test_undefined_correlations_stay_null(spark):
+    """A probe with one labelled pair and a constant probe have no correlation, not -1."""
+    from assaylab.operators import screening
+    rows = spark.createDataFrame(
+        [("one", 1, 5.0, 1.0), ("flat", 1, 3.0, 1.0), ("flat", 2, 3.0, 0.0), ("flat", 3, 3.0, 1.0),
+         ("ok", 1, 1.0, 0.0), ("ok", 2, 2.0, 1.0), ("ok", 3, 3.0, 1.0)],
+        "probe_id string, sample_id long, x double, y double")
+    ranks = screening.rank_statistics(rows)
+    for frame in (screening.pearson(rows), screening.spearman(ranks), screening.kendall(ranks)):
+        got = {r["probe_id"]: r["r"] for r in frame.collect()}
+        assert got["one"] is None and got["flat"] is None
+        assert got["ok"] is not None and -1.0 <= got["ok"] <= 1.0
