@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylab.functions.labels import activity_score, response_label
-from assaylab.operators import drift, evaluate, explore, neighbors, pca, replicates, samples, splits
+from assaylab.operators import drift, evaluate, explore, ingest, neighbors, pca, replicates, samples, splits
 from assaylab.plans.select import backfill, prune
 
 
@@ -237,3 +237,19 @@ def test_undefined_correlations_stay_null(spark):
         got = {r["probe_id"]: r["r"] for r in frame.collect()}
         assert got["one"] is None and got["flat"] is None
         assert got["ok"] is not None and -1.0 <= got["ok"] <= 1.0
+
+
+def test_repeats_collapse_before_the_ingest_shuffle(spark):
+    """A hot group of identical rows is de-duplicated map-side and hashed on the whole row."""
+    hot = [(1, 7, "p1", 5.0)] * 50 + [(1, 8, "p1", 6.0), (2, 7, "p2", None)]
+    df = spark.createDataFrame(hot, "sample_id long, run_id long, probe_id string, value double")
+    out = ingest.distinct_measurements(df, ingest.VALUE_COLUMNS)
+    assert sorted(out.collect(), key=lambda r: (r["sample_id"], r["run_id"])) == [
+        (1, 7, "p1", 5.0), (1, 8, "p1", 6.0), (2, 7, "p2", None)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    exchange = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert exchange, plan
+    first = lines[exchange[-1]]  # the exchange nearest the scan
+    assert all(c in first for c in ("sample_id", "run_id", "probe_id", "value")), first
+    assert any("HashAggregate" in line for line in lines[exchange[-1] + 1:]), plan
