@@ -253,3 +253,22 @@ def test_repeats_collapse_before_the_ingest_shuffle(spark):
     first = lines[exchange[-1]]  # the exchange nearest the scan
     assert all(c in first for c in ("sample_id", "run_id", "probe_id", "value")), first
     assert any("HashAggregate" in line for line in lines[exchange[-1] + 1:]), plan
+
+
+@pytest.mark.parametrize("limit", [6000, 3])
+def test_components_stop_at_the_rank(spark, limit):
+    """A rank-2 matrix yields two components however many are asked for, on both paths."""
+    rng = np.random.default_rng(11)
+    n, p = 12, 9
+    x = rng.normal(size=(n, 2)) @ rng.normal(size=(2, p))
+    rows = [(int(s), f"f{j}", j + 1, float(x[s, j])) for s in range(n) for j in range(p)]
+    feats = spark.createDataFrame(rows, "sample_id long, feature string, position int, x double")
+    smp = spark.createDataFrame([(s,) for s in range(n)], "sample_id long")
+    cat = spark.createDataFrame([(f"f{j}", j + 1) for j in range(p)], "feature string, position int")
+    ev = np.sort(np.linalg.eigvalsh(np.cov(x, rowvar=False)))[::-1]
+    fit = pca.fit_pca(feats, smp, cat, 5, max_short_side=limit)
+    comps = sorted(fit.components.collect(), key=lambda r: r["component"])
+    assert fit.rank == 2 and [r["component"] for r in comps] == [1, 2]
+    for r in comps:
+        assert math.isclose(r["variance"], ev[r["component"] - 1], rel_tol=1e-9)
+    assert math.isclose(comps[-1]["cumulative_ratio"], 1.0, rel_tol=1e-9)
