@@ -36,7 +36,8 @@ def run_drift(clean: DataFrame, panel_probes: DataFrame, assay_runs: DataFrame,
     """
     hk = bounded_broadcast(panel_probes.select("probe_id").distinct())
     vals = clean.where(F.col("value").isNotNull()).join(hk, "probe_id", "left_semi")
-    chip = vals.groupBy("run_id", "probe_id").agg(F.median("value").alias("chip_median"))
+    # Small (chips x panel probes); kept so that the size check and the join read it once.
+    chip = vals.groupBy("run_id", "probe_id").agg(F.median("value").alias("chip_median")).persist()
     cohort = bounded_broadcast(chip.groupBy("probe_id").agg(F.median("chip_median").alias("cohort_median")))
     shift = (chip.join(cohort, "probe_id")
              .groupBy("run_id")

@@ -38,8 +38,9 @@ def replicate_concordance(clean: DataFrame, chip_rows: DataFrame | None = None,
     """
     rows = clean.where(F.col("value").isNotNull()).select("sample_id", "run_id", "probe_id", "value")
     chips = (chip_rows if chip_rows is not None else rows).where(F.col("value").isNotNull())
+    # One row per multi-chip sample; kept so that the size check and the join read it once.
     multi = bounded_broadcast(chips.groupBy("sample_id").agg(F.countDistinct("run_id").alias("chips"))
-                              .where(F.col("chips") >= 2).select("sample_id"))
+                              .where(F.col("chips") >= 2).select("sample_id").persist())
     group = Window.partitionBy("sample_id", "probe_id")
     pairs = (rows.join(multi, "sample_id", "left_semi")
              .select("sample_id", "run_id", F.col("value").alias("x"),
