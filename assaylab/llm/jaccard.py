@@ -17,23 +17,25 @@ Documents with equal n-gram sets are one row of the matrix throughout.
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import bounded_broadcast
 from .components import components
 from .tables import read, saved
 from .words import BLANK_SEPARATED, slices, split_words, window_hashes
 
 N_GRAM = 5
 PERCENT = 80
-#: Bits of the table that marks frequent n-grams. It only orders columns, so clashes are harmless.
-HOT_BITS = 24
-#: An n-gram in this many documents of one slice of text (about 4 MB) counts as frequent.
-HOT_COUNT = 12
-#: Documents of one column up to which all its pairs are counted; beyond it a hub ties them.
+#: Counters, as a power of two, that estimate how frequent n-grams are. The estimate only orders
+#: columns: clashes cost time, never a link. One counter for some fifteen n-grams is plenty.
+COUNTER_BITS = 23
+#: Documents of one column up to which all its pairs are counted, if the counters are that sharp;
+#: beyond it a hub ties them.
 PAIR_COLUMN = 24
 #: Entries of the incidence matrix that a block holds.
 BLOCK_ENTRIES = 1_500_000
@@ -54,50 +56,48 @@ def _sets(batch: pa.RecordBatch, n_gram: int):
 
 
 def _keys(n_gram: int):
-    """Per document its set's size and key; with them, rows that name frequent n-grams."""
+    """Per document its set's size and key; at the end, the task's counters of n-grams, in parts."""
+    one = np.uint32(1)
+
     def run(batches):
+        counters = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
-            ids, sizes, keys, hot = [], [], [], []
-            seen, held = {}, 0
-
-            def close():
-                if seen:
-                    grams, counts = np.unique(np.concatenate(list(seen.values())), return_counts=True)
-                    hot.append(np.unique(grams[counts >= HOT_COUNT] >> np.uint64(64 - HOT_BITS)))
-                    seen.clear()
-
+            ids, sizes, keys, seen = [], [], [], set()
             for part, d, grams, key in _sets(batch, n_gram):
                 ids.append(part.column("doc_id")[d].as_py())
                 sizes.append(len(grams))
                 keys.append(key)
-                held += len(grams) if key not in seen else 0
-                seen[key] = grams
-                if held > BLOCK_ENTRIES // 2:
-                    close()
-                    held = 0
-            close()
-            marks = np.unique(np.concatenate(hot)).astype(np.int64) if hot else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(ids), pa.int64())],
-                ["doc_id", "n_shingles", "key", "hot"])
+                if key not in seen:
+                    seen.add(key)
+                    np.add.at(counters, (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), one)
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(marks), pa.int64())] * 3 + [pa.array(marks)], ["doc_id", "n_shingles", "key", "hot"])
+                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                 pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())], _KEY_COLUMNS)
+        parts = np.split(np.minimum(counters, 255).astype(np.uint8), 16)
+        cells = [zlib.compress(part.tobytes(), 1) for part in parts]
+        none = pa.nulls(len(parts), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(16), pa.int32()), pa.array(cells, pa.binary())], _KEY_COLUMNS)
     return run
 
 
-def _hot_table(marks: DataFrame) -> np.ndarray:
-    """The marked n-grams as a bit table of fixed size (2 MB), whatever the corpus holds."""
-    words = marks.groupBy(F.shiftright("hot", 6).alias("w")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(hot % 64 as int)))").alias("bits")).toArrow()
-    table = np.zeros((1 << HOT_BITS) // 64, np.int64)
-    table[words["w"].to_numpy()] = words["bits"].to_numpy()
-    return table
+_KEY_COLUMNS = ["doc_id", "n_shingles", "key", "part", "counters"]
 
 
-def _rare_entries(n_gram: int, percent: int, hot, n_blocks: int):
+def _frequent(table: pa.Table) -> pa.Table:
+    """Which n-grams of one part of the counters stand out from the noise of clashes, and by how much they must."""
+    counts = np.zeros((1 << COUNTER_BITS) // 16, np.int64)
+    for cell in table["counters"]:
+        counts += np.frombuffer(zlib.decompress(cell.as_py()), np.uint8)
+    usual = np.median(counts)
+    least = int(4 * np.sqrt(usual) + 4)
+    marks = np.packbits(counts > usual + least)
+    return pa.table([table["part"][:1], pa.array([marks.tobytes()], pa.binary()), pa.array([least])], names=["part", "marks", "least"])
+
+
+def _rare_entries(n_gram: int, percent: int, hot, n_blocks: int, pairs_upto: int):
     """The rarest n-grams of each set, packed by column block."""
     def run(batches):
-        table = hot.value
+        frequent = hot.value
         for batch in batches:
             found: list[np.ndarray] = []
             seen: set[int] = set()
@@ -107,19 +107,18 @@ def _rare_entries(n_gram: int, percent: int, hot, n_blocks: int):
                     continue
                 seen.add(key)
                 n = len(grams)
-                slot = (grams >> np.uint64(64 - HOT_BITS)).astype(np.int64)
-                frequent = (table[slot >> 6] >> (slot & 63)) & 1
+                often = frequent[(grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
                 take = n - -(-percent * n // 100) + _least_shared(n)
                 rows = np.empty(min(take, n), _ENTRY)
-                rows["gram"] = grams[np.argsort(frequent, kind="stable")[:take]]
+                rows["gram"] = grams[np.argsort(often, kind="stable")[:take]]
                 rows["doc"], rows["size"], rows["many"] = key, n, 0
                 found.append(rows)
                 held += len(rows)
                 if held > BLOCK_ENTRIES:
-                    yield _packed(_thinned(np.concatenate(found)), n_blocks)
+                    yield _packed(_thinned(np.concatenate(found), pairs_upto), n_blocks)
                     found, held = [], 0
             if found:
-                yield _packed(_thinned(np.concatenate(found)), n_blocks)
+                yield _packed(_thinned(np.concatenate(found), pairs_upto), n_blocks)
     return run
 
 
@@ -128,12 +127,12 @@ def _least_shared(n):
     return 1 + n // 20
 
 
-def _thinned(rows: np.ndarray) -> np.ndarray:
+def _thinned(rows: np.ndarray, pairs_upto: int) -> np.ndarray:
     """Sort by column. Where a column already has many documents here, say so on each entry."""
     rows = rows[np.argsort(rows["gram"], kind="stable")]
     first = np.flatnonzero(np.concatenate(([True], rows["gram"][1:] != rows["gram"][:-1])))
     count = np.diff(np.append(first, len(rows)))
-    rows["many"] = np.repeat(count > PAIR_COLUMN, count)
+    rows["many"] = np.repeat(count > pairs_upto, count)
     return rows
 
 
@@ -161,7 +160,7 @@ def _packed(rows: np.ndarray, n_blocks: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(cells, pa.binary())], ["block", "cells"])
 
 
-def _column_product(percent: int):
+def _column_product(percent: int, pairs_upto: int):
     """Overlap counts of one column block, as ``(a, b, shared, least)``; ties to a hub have least 0."""
     names = ["a", "b", "shared", "least"]
 
@@ -178,11 +177,11 @@ def _column_product(percent: int):
         first = np.flatnonzero(np.concatenate(([True], rows["gram"][1:] != rows["gram"][:-1])))
         count = np.diff(np.append(first, len(rows)))
         hot = np.maximum.reduceat(rows["many"], first) == 1
-        crowded = np.repeat((count > PAIR_COLUMN) | hot, count)
+        crowded = np.repeat((count > pairs_upto) | hot, count)
         hub = np.repeat(rows["doc"][first], count)
         left, right, least = [rows["doc"][crowded]], [hub[crowded]], [np.zeros(int(crowded.sum()), np.int64)]
-        rest = rows[~crowded]
-        for step in range(1, PAIR_COLUMN):
+        rest = rows[~crowded & np.repeat(count > 1, count)]
+        for step in range(1, pairs_upto):
             a, b = rest[:-step], rest[step:]
             small, big = np.minimum(a["size"], b["size"]).astype(np.int64), np.maximum(a["size"], b["size"])
             ok = (a["gram"] == b["gram"]) & (100 * small >= percent * big.astype(np.int64))
@@ -276,14 +275,17 @@ def near_duplicate_groups(docs: DataFrame, n_gram: int = N_GRAM, percent: int =
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     spark = docs.sparkSession
-    both = saved(docs.mapInArrow(_keys(n_gram), "doc_id long, n_shingles long, key long, hot long"), "shingle-keys")
-    keys = both.where("n_shingles is not null").drop("hot")
+    both = saved(docs.mapInArrow(_keys(n_gram), "doc_id long, n_shingles long, key long, part int, counters binary"), "shingle-keys")
+    keys = both.where("part is null").select("doc_id", "n_shingles", "key")
     total = keys.agg(F.sum("n_shingles")).first()[0] or 0
-    hot = spark.sparkContext.broadcast(_hot_table(both.where("hot is not null")))
-
-    n_blocks = max(1, total // (2 * BLOCK_ENTRIES))
-    cells = docs.mapInArrow(_rare_entries(n_gram, percent, hot, n_blocks), "block int, cells binary")
-    counted = cells.groupBy("block").applyInArrow(_column_product(percent), "a long, b long, shared long, least long")
+    marks = both.where("part is not null").groupBy("part").applyInArrow(_frequent, "part int, marks binary, least long").orderBy("part").collect()
+    frequent = np.unpackbits(np.frombuffer(b"".join(r.marks for r in marks), np.uint8)) if marks else np.zeros(1 << COUNTER_BITS, np.uint8)
+    hot = spark.sparkContext.broadcast(frequent)
+    pairs_upto = max([PAIR_COLUMN, *(r.least for r in marks)])
+
+    n_blocks = max(1, total // (4 * BLOCK_ENTRIES))
+    cells = docs.mapInArrow(_rare_entries(n_gram, percent, hot, n_blocks, pairs_upto), "block int, cells binary")
+    counted = cells.groupBy("block").applyInArrow(_column_product(percent, pairs_upto), "a long, b long, shared long, least long")
     likely = counted.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"))
     families = components(likely.where("shared >= least"))
 
@@ -292,7 +294,7 @@ def near_duplicate_groups(docs: DataFrame, n_gram: int = N_GRAM, percent: int =
         "doc_id", F.col("root").alias("family"), "n_shingles"), "families")
     blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_ENTRIES).cast("int").alias("n_blocks"))
     n_bags = max(1, (members.agg(F.sum("n_shingles")).first()[0] or 0) * 2 // BLOCK_ENTRIES)
-    chosen = members.join(blocks, "family").select(F.col("doc_id").alias("member"), "family", "n_blocks")
+    chosen = bounded_broadcast(members.join(blocks, "family").select(F.col("doc_id").alias("member"), "family", "n_blocks"))
     rows = docs.join(chosen, docs.doc_id.eqNullSafe(chosen.member)).select("text", "family", "n_blocks").mapInArrow(
         _rows_of_family(n_gram), "family long, n_blocks int, key long, grams binary")
     links = rows.select("key", "grams", F.explode(_tasks(n_bags)).alias("task")).groupBy("task").applyInArrow(

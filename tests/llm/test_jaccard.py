@@ -57,7 +57,6 @@ def test_groups_equal_brute_force(spark, monkeypatch, small_blocks):
     if small_blocks:  # many column blocks, crowded columns and families cut into pairs of blocks
         monkeypatch.setattr(jaccard, "BLOCK_ENTRIES", 3000)
         monkeypatch.setattr(jaccard, "PAIR_COLUMN", 5)
-        monkeypatch.setattr(jaccard, "HOT_COUNT", 8)
     docs = some_texts()
     df = spark.createDataFrame([(d, t, 1, "x") for d, t in docs], "doc_id long, text string, key int, family string").repartition(5)
     got = jaccard.near_duplicate_groups(df)
