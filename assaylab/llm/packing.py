@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import bounded_broadcast
 from .tables import read, saved
 
 SEQUENCE_TOKENS = 1024
@@ -202,7 +203,8 @@ def pack(docs: DataFrame, ranks: str, size: int = SEQUENCE_TOKENS, end_id: int =
         "doc_id long, piece int, start long, length long, ids binary, task int, nth long"), "token-pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = by_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    before = bounded_broadcast(saved(
+        by_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "piece-offsets"))
     counts = {r.length: r.n for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = spark.createDataFrame(_places(plan_sequences(counts, size)),
                                    "length long, low long, high long, first long, offset long")
