@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
                                        LogisticRegressionModel, RandomForestClassificationModel,
                                        RandomForestClassifier)
@@ -55,16 +56,26 @@ def panel_matrix(z: DataFrame, labels: DataFrame, probes: list[str], require_lab
 
 
 def catalogue_matrix(z: DataFrame, labels: DataFrame, positions: DataFrame, p: int) -> DataFrame:
-    """``sample_id, y, x``: dense z over all ``p`` catalogue probes, a missing z counting as 0."""
+    """``sample_id, y, x``: dense z over all ``p`` catalogue probes, a missing z counting as 0.
+
+    The rows are laid out in one pass over the values that are there.
+    """
     pos = bounded_broadcast(positions.select(F.col("feature").alias("probe_id"), F.col("position").cast("int")))
     per = (z.where(F.col("z").isNotNull()).join(pos, "probe_id")
-           .groupBy("sample_id").agg(F.map_from_entries(F.collect_list(F.struct("position", "z"))).alias("m")))
-    x = F.transform(F.sequence(F.lit(1), F.lit(p)),
-                    lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)))
+           .groupBy("sample_id").agg(F.collect_list(F.struct("position", "z")).alias("m")))
+
+    def dense(batches):
+        for batch in batches:
+            rows = []
+            for found in batch["m"]:
+                x = np.zeros(p)
+                for cell in found if found is not None else ():
+                    x[cell["position"] - 1] = cell["z"]
+                rows.append(x)
+            yield batch[["sample_id", "y"]].assign(x=rows)
+
     return (labels.where(F.col("y").isNotNull()).select("sample_id", F.col("y").cast("int"))
-            .join(per, "sample_id", "left")
-            .select("sample_id", "y",
-                    F.when(F.col("m").isNull(), F.array_repeat(F.lit(0.0), p)).otherwise(x).alias("x")))
+            .join(per, "sample_id", "left").mapInPandas(dense, "sample_id long, y int, x array<double>"))
 
 
 ROWS_PER_FIT_PARTITION = 50_000
@@ -84,10 +95,15 @@ def _mllib_frame(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     out = rows.select("sample_id", F.col("y").cast("double").alias("label"),
                       array_to_vector("x").alias("features"))
     if n_rows is not None:
-        out = out.repartition(fit_partitions(n_rows))
+        out = _ordered(out, n_rows)
     return out
 
 
+def _ordered(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Training rows in an order that depends on their ids alone, as bootstraps and sums follow it."""
+    return rows.repartition(fit_partitions(n_rows), "sample_id").sortWithinPartitions("sample_id")
+
+
 @dataclass
 class Fitted:
     name: str
@@ -145,7 +161,7 @@ def fit(name: str, rows: DataFrame, n_features: int, n_rows: int | None = None)
     check_name(name)
     n_rows = n_rows if n_rows is not None else rows.count()
     if name == NETWORK:
-        data = rows.repartition(fit_partitions(n_rows)).cache()
+        data = _ordered(rows, n_rows).cache()
         return Fitted(name, train_network(data, n_features), n_features)
     return Fitted(name, estimator(name, n_rows).fit(_mllib_frame(rows, n_rows).cache()), n_features)
 

@@ -80,7 +80,9 @@ class Cohort:
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return ingest.quarantined_measurements(self.flagged)
+        """Distinct faulty rows; a fault shows in the row alone, so few rows are left to compare."""
+        flagged = ingest.flag_measurements(self.tables.measurements, self.tables.probes, dedupe=False)
+        return ingest.quarantined_measurements(flagged).distinct()
 
     @cached_property
     def matrix(self) -> DataFrame:

@@ -157,7 +157,7 @@ def trained(spark: SparkSession, root: str, panel_name: str = DEFAULT_PANEL, tes
     out = results.result_path(spark, root, "train", {"panel": panel_name, "test_size": test_size, "seed": seed})
     artefacts = {"models": {n: f"{out}/models/{n}" for n in models.MODEL_NAMES},
                  "features": f"{out}/features", "scaler": f"{out}/scaler"}
-    if results.is_complete(f"{out}/validation"):
+    if results.is_complete(spark, f"{out}/validation"):
         return spark.read.parquet(f"{out}/validation"), artefacts
     return train_models(Cohort.read(spark, root), out, panel_name, test_size, seed)
 

@@ -73,7 +73,7 @@ def lasso_coefficients(c: Cohort, rows: DataFrame | None = None) -> DataFrame:
     if rows is not None or c.root is None:
         return _fit_lasso(c, rows)
     path = results.result_path(c.spark, c.root, "lasso", {})
-    if not results.is_complete(path):
+    if not results.is_complete(spark, path):
         _fit_lasso(c, None).write.mode("overwrite").parquet(path)
     return c.spark.read.parquet(path)
 
@@ -183,7 +183,7 @@ def training_rows(c: Cohort, test_size: float = SELECTION_TEST_SIZE, seed: int =
 def selected_list(spark: SparkSession, root: str, m: int = DEFAULT_M) -> list[str]:
     """The selection on the selection training rows, kept as a result of the cohort folder."""
     path = results.result_path(spark, root, "selection", {"m": m})
-    if not results.is_complete(path):
+    if not results.is_complete(spark, path):
         c = Cohort.read(spark, root)
         names = selection(c, m, training_rows(c))
         _ranked(spark, names, "rank int, probe_id string").write.mode("overwrite").parquet(path)

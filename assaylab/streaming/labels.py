@@ -7,8 +7,8 @@ ordered structs.  A late update assessed earlier can therefore never
 override a later one, whatever the arrival order.  Each micro-batch folds
 its per-sample maxima into the previous state version and writes the next
 version as its own batch partition, so a replay reproduces it exactly.
-Exact repeats are removed by a watermarked de-duplication on ``update_id``
-and ``received_at``.
+Exact repeats share ``update_id`` and ``received_at``.  Each batch stores these
+keys and drops what an earlier one has, so an update counts once however late it comes.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from ..operators.metadata import merge_label_state
 from ..session import bounded_broadcast
 from ..sources.tables import LABEL_UPDATES_SCHEMA
-from .state import last_version, latest_version, write_batch
+from .state import earlier_batches, last_version, latest_version, unseen, write_batch
 
-DEDUP_DELAY = "1 hour"
+UPDATE_KEY = ["update_id", "received_at"]
 
 STATE_SCHEMA = ("sample_id long, st struct<k:struct<a:timestamp,r:timestamp,u:long>,v:string>, "
                 "ds struct<k:struct<a:timestamp,r:timestamp,u:long>,v:double>, "
@@ -78,13 +78,15 @@ def start_label_stream(spark: SparkSession, landing: str, sample_meta: DataFrame
     r = spark.readStream.schema(LABEL_UPDATES_SCHEMA)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", int(files_per_batch))
-    updates = (r.parquet(landing).withWatermark("received_at", DEDUP_DELAY)
-               .dropDuplicates(["update_id", "received_at"]))
+    updates = r.parquet(landing)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        b = batch_state(batch.join(known, "sample_id", "left_semi"))
+        fresh = unseen(batch, earlier_batches(spark, f"{out_dir}/seen", batch_id), UPDATE_KEY, "received_at").persist()
+        write_batch(fresh.select(*UPDATE_KEY), f"{out_dir}/seen", batch_id)
+        b = batch_state(fresh.join(known, "sample_id", "left_semi"))
         prev = latest_version(spark, f"{out_dir}/state", batch_id)
         write_batch(fold_state(prev, b), f"{out_dir}/state", batch_id)
+        fresh.unpersist()
 
     w = updates.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

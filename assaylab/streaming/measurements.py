@@ -1,11 +1,9 @@
 """Continuous measurement ingest: the batch ingest's result, built micro-batch by micro-batch.
 
-Deliveries arrive as Parquet files in a landing folder, oldest load first.
-Exact repeats are dropped by a watermarked de-duplication on the row key and
-``loaded_at``; identical copies share ``loaded_at``, so the state needs to
-outlive the watermark only briefly.  A copy arriving after the watermark is
-a repeat by construction and is discarded.  Blocks loaded weeks after their
-scan carry a current ``loaded_at`` and pass.  Each micro-batch splits into
+Deliveries arrive as Parquet files in a landing folder, in any order.
+Exact repeats share the row key and ``loaded_at``.  A batch drops its own and
+those that an earlier batch has written, looked up within the batch's range of
+load times, so no row is lost for coming late.  Each micro-batch splits into
 clean rows and quarantine with the size-checked catalogue broadcast.  It
 writes both as its own batch partition, so replays overwrite themselves.
 """
@@ -17,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest
 from ..sources.tables import MEASUREMENTS_SCHEMA
-from .state import read_batches, write_batch
+from .state import earlier_batches, read_batches, unseen, write_batch
 
-DEDUP_DELAY = "1 hour"
+#: What identical copies of a row share.
+ROW_KEY = [*ingest.MEASUREMENT_KEY, "loaded_at"]
 
 
 def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,11 +29,6 @@ def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int | No
     return r.parquet(landing)
 
 
-def distinct_stream(rows: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    return (rows.withWatermark("loaded_at", delay)
-            .dropDuplicates([*ingest.MEASUREMENT_KEY, "loaded_at"]))
-
-
 def start_ingest(spark: SparkSession, landing: str, probes: DataFrame, out_dir: str, checkpoint: str,
                  files_per_batch: int | None = 1, available_now: bool = True):
     """Start the ingest stream; returns the running query.
@@ -45,7 +39,9 @@ def start_ingest(spark: SparkSession, landing: str, probes: DataFrame, out_dir:
     cat = ingest.catalogue_ids(probes.cache())  # broadcast only after a count proves it small
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.join(cat, "probe_id", "left")
+        clean, bad = (earlier_batches(spark, f"{out_dir}/{t}", batch_id) for t in ("clean", "quarantine"))
+        seen = clean.select(*ROW_KEY).union(bad.select(*ROW_KEY)) if clean is not None and bad is not None else clean
+        flagged = unseen(batch, seen, ROW_KEY, "loaded_at").join(cat, "probe_id", "left")
         in_cat = F.coalesce(F.col("in_catalogue"), F.lit(False))
         reason = (F.when(~in_cat, F.lit(ingest.UNKNOWN_PROBE)).when(F.isnan("value"), F.lit(ingest.NAN_VALUE)))
         flagged = flagged.select(*ingest.MEASUREMENT_COLUMNS, reason.alias("reason")).persist()
@@ -53,7 +49,7 @@ def start_ingest(spark: SparkSession, landing: str, probes: DataFrame, out_dir:
         write_batch(flagged.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
         flagged.unpersist()
 
-    w = distinct_stream(read_deliveries(spark, landing, files_per_batch)).writeStream \
+    w = read_deliveries(spark, landing, files_per_batch).writeStream \
         .foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()

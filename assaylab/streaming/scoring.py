@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ..operators import models
 from ..session import bounded_broadcast
-from .measurements import distinct_stream, read_deliveries
-from .state import last_version, latest_version, write_batch
+from .measurements import ROW_KEY, read_deliveries
+from .state import earlier_batches, last_version, latest_version, unseen, write_batch
 
 PREDICTION_SCHEMA = "sample_id long, model string, y_pred int, y_pred_prob double, confidence double"
 
@@ -38,6 +38,8 @@ def start_scoring_stream(spark: SparkSession, landing: str, probes: DataFrame, s
     def sink(batch: DataFrame, batch_id: int) -> None:
         good = (batch.where(F.col("value").isNotNull() & ~F.isnan("value"))
                 .join(wanted_b, "probe_id", "left_semi"))
+        good = unseen(good, earlier_batches(spark, f"{out_dir}/seen", batch_id), ROW_KEY, "loaded_at").persist()
+        write_batch(good.select(*ROW_KEY), f"{out_dir}/seen", batch_id)
         part = good.groupBy("sample_id", "probe_id").agg(F.sum("value").alias("s"), F.count("value").alias("n"))
         prev = latest_version(spark, f"{out_dir}/sums", batch_id)
         sums = part if prev is None else prev.unionByName(part).groupBy("sample_id", "probe_id").agg(
@@ -62,8 +64,9 @@ def start_scoring_stream(spark: SparkSession, landing: str, probes: DataFrame, s
             fresh = old.join(rows.select("sample_id"), "sample_id", "left_anti").unionByName(fresh)
         write_batch(fresh, f"{out_dir}/predictions", batch_id)
         rows.unpersist()
+        good.unpersist()
 
-    w = distinct_stream(read_deliveries(spark, landing, files_per_batch)).writeStream \
+    w = read_deliveries(spark, landing, files_per_batch).writeStream \
         .foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()

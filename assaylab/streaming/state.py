@@ -33,6 +33,28 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return df.drop(BATCH_COL)
 
 
+def unseen(batch: DataFrame, seen: DataFrame | None, key: list[str], time: str) -> DataFrame:
+    """Distinct rows of ``batch`` whose ``key`` was not in an earlier batch, however late they come.
+
+    ``seen`` holds the keys of earlier batches; only those in the batch's range of ``time`` are read.
+    """
+    rows = batch.dropDuplicates(key)
+    if seen is None:
+        return rows
+    span = batch.agg(F.min(time).alias("low"), F.max(time).alias("high")).first()
+    near = seen.where(F.col(time).between(span["low"], span["high"]) | F.col(time).isNull()).select(*key)
+    same = [rows[c].eqNullSafe(near[c]) for c in key]
+    return rows.join(near, same, "left_anti")
+
+
+def earlier_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+    """All rows written by batches below ``before``, or None before the first."""
+    try:
+        return spark.read.parquet(path).where(F.col(BATCH_COL) < before)
+    except AnalysisException:
+        return None
+
+
 def latest_version(spark: SparkSession, path: str, before: int) -> DataFrame | None:
     """The state version with the largest batch id below ``before``, or None."""
     try:
