@@ -73,7 +73,7 @@ def lasso_coefficients(c: Cohort, rows: DataFrame | None = None) -> DataFrame:
     if rows is not None or c.root is None:
         return _fit_lasso(c, rows)
     path = results.result_path(c.spark, c.root, "lasso", {})
-    if not results.is_complete(spark, path):
+    if not results.is_complete(c.spark, path):
         _fit_lasso(c, None).write.mode("overwrite").parquet(path)
     return c.spark.read.parquet(path)
 
