@@ -156,14 +156,17 @@ def lasso(n_rows: int) -> LogisticRegression:
                               maxIter=300, tol=1e-8, fitIntercept=True)
 
 
-def fit(name: str, rows: DataFrame, n_features: int, n_rows: int | None = None) -> Fitted:
-    """Fit the named model on ``rows`` (``sample_id, y, x``)."""
+def fit(name: str, rows: DataFrame, n_features: int, n_rows: int | None = None,
+        boosted_rounds: int = BOOSTED_ROUNDS) -> Fitted:
+    """Fit the named model on ``rows`` (``sample_id, y, x``), which are cached for as long as it takes."""
     check_name(name)
     n_rows = n_rows if n_rows is not None else rows.count()
-    if name == NETWORK:
-        data = _ordered(rows, n_rows).cache()
-        return Fitted(name, train_network(data, n_features), n_features)
-    return Fitted(name, estimator(name, n_rows).fit(_mllib_frame(rows, n_rows).cache()), n_features)
+    data = (_ordered(rows, n_rows) if name == NETWORK else _mllib_frame(rows, n_rows)).cache()
+    try:
+        model = train_network(data, n_features) if name == NETWORK else estimator(name, n_rows, boosted_rounds).fit(data)
+    finally:
+        data.unpersist()
+    return Fitted(name, model, n_features)
 
 
 def load(spark: SparkSession, name: str, path: str, n_features: int | None = None) -> Fitted:

@@ -27,7 +27,7 @@ def measured_samples(clean: DataFrame, matrix: DataFrame) -> DataFrame:
 
 
 def join_metadata(measured: DataFrame, sample_meta: DataFrame) -> DataFrame:
-    """Inner join of measured samples and metadata: ``n_runs``, ``n_values``, ``y``, ``das``, ``gender``."""
+    """Inner join of measured samples and metadata: adds ``y``, ``das`` and ``gender``."""
     return measured.join(labelled_metadata(sample_meta), "sample_id", "inner")
 
 

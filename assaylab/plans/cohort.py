@@ -73,7 +73,7 @@ class Cohort:
 
     @cached_property
     def clean_chips(self) -> DataFrame:
-        """Clean ``(sample_id, run_id, value)`` rows with repeats kept: enough to count chips."""
+        """Clean ``(sample_id, run_id, value)`` rows with repeats kept: enough to list samples and chips."""
         rows = ingest.flag_measurements(self.tables.measurements, self.tables.probes,
                                         ["sample_id", "run_id", "probe_id", "value"], dedupe=False)
         return ingest.clean_measurements(rows, ["sample_id", "run_id", "value"])
@@ -88,6 +88,10 @@ class Cohort:
     def matrix(self) -> DataFrame:
         return _keep(ingest.sample_probe_matrix(self.clean_values))
 
+    def matrix_of(self, probes: list[str]) -> DataFrame:
+        """Matrix rows of a few probes. Only their measurements are read, and the full matrix isn't built."""
+        return ingest.sample_probe_matrix(self.clean_values.where(F.col("probe_id").isin(list(probes))))
+
     # ---- samples ----------------------------------------------------------------
     @cached_property
     def gender_dictionary(self) -> DataFrame:
@@ -95,17 +99,22 @@ class Cohort:
 
     @cached_property
     def joined(self) -> DataFrame:
-        # Chips per sample are a set, which repeats cannot change: no distinct pass.
-        measured = samples.measured_samples(self.clean_chips, self.matrix)
+        # The measured samples are a set, which repeats cannot change: no distinct pass over rows.
+        measured = self.clean_chips.where(F.col("value").isNotNull()).select("sample_id").distinct()
         return _keep(samples.join_metadata(measured, self.tables.sample_meta))
 
+    @cached_property
+    def value_counts(self) -> DataFrame:
+        """Chips (``n_runs``) and probes (``n_values``) measured per sample, for the reports that list them."""
+        return samples.measured_samples(self.clean_chips, self.matrix)
+
     @cached_property
     def removal(self) -> tuple[bool, int, int]:
         return samples.unreliable_removal(self.joined, self.unreliable_share)
 
     @cached_property
     def kept(self) -> DataFrame:
-        """Kept samples: ``sample_id, n_runs, n_values, y, das, gender, removed``."""
+        """Kept samples: ``sample_id, y, das, gender, removed``."""
         return _keep(samples.keep_reliable(self.joined, self.removal[0]))
 
     @cached_property
@@ -127,6 +136,15 @@ class Cohort:
         return _keep(scaling.zscores(self.kept_values, self.probe_stats)
                      .select("sample_id", "probe_id", "z"))
 
+    def panel_values(self, probes: list[str]) -> DataFrame:
+        """:attr:`kept_values` of a few probes, read by :meth:`matrix_of`."""
+        return _keep(self.matrix_of(probes).join(self.kept_ids, "sample_id", "left_semi"))
+
+    def panel_z(self, probes: list[str]) -> DataFrame:
+        """:attr:`z` of a few probes, read by :meth:`matrix_of`."""
+        values = self.panel_values(probes)
+        return scaling.zscores(values, scaling.probe_statistics(values)).select("sample_id", "probe_id", "z")
+
     @cached_property
     def das_stats(self) -> tuple[int, float | None, float | None]:
         return scaling.covariate_statistics(self.kept, "das")

@@ -93,8 +93,8 @@ def kfold_split(spark: SparkSession, root: str, n_splits: int = 5, seed: int = 4
 def prepared_samples(c: Cohort) -> DataFrame:
     """The prepared sample table: labels and variants, scaled score, coded gender, probe count."""
     w = wide_variants(c)
-    s = c.samples_prepared.select("sample_id", "das_z", F.col("gender_code").cast("int"),
-                                  F.col("n_values").cast("long"))
+    s = c.samples_prepared.join(c.value_counts, "sample_id").select(
+        "sample_id", "das_z", F.col("gender_code").cast("int"), F.col("n_values").cast("long"))
     out = s.join(w, "sample_id", "left")
     return out.select("sample_id", "y", "y_aug_015", "y_aug_025", "das_z", "gender_code", "n_values")
 

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluate, models, splits
+from ..operators import evaluate, models, scaling, splits
 from ..session import bounded_broadcast, cut_lineage, new_run_dir
 from ..sources.sinks import write_json, write_parquet
 from . import results
@@ -20,15 +20,16 @@ MAX_PARALLEL_FITS = 8
 def panel_rows(c: Cohort, panel_name: str = DEFAULT_PANEL, labelled: bool = True) -> tuple[DataFrame, list[str]]:
     """Kept samples with every panel z present: ``sample_id, y, x`` and the probe list."""
     probes = c.panel_probes(panel_name)
-    rows = models.panel_matrix(c.z, c.kept.select("sample_id", "y"), probes, require_label=labelled)
+    rows = models.panel_matrix(c.panel_z(probes), c.kept.select("sample_id", "y"), probes, require_label=labelled)
     return cut_lineage(rows), probes
 
 
-def fit_many(names: list[str], rows: DataFrame, n_features: int) -> dict[str, models.Fitted]:
+def fit_many(names: list[str], rows: DataFrame, n_features: int,
+             boosted_rounds: int = models.BOOSTED_ROUNDS) -> dict[str, models.Fitted]:
     """Fit several named models concurrently (independent Spark jobs from driver threads)."""
     n = rows.count()
     with ThreadPoolExecutor(min(MAX_PARALLEL_FITS, len(names))) as pool:
-        fitted = list(pool.map(lambda name: models.fit(name, rows, n_features, n), names))
+        fitted = list(pool.map(lambda name: models.fit(name, rows, n_features, n, boosted_rounds), names))
     return dict(zip(names, fitted))
 
 
@@ -43,10 +44,11 @@ def fit_logistic(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return spark.createDataFrame(data, "feature string, coefficient double")
 
 
-def _importances(spark: SparkSession, root: str, name: str, out_dir: str | None) -> DataFrame:
+def _importances(spark: SparkSession, root: str, name: str, out_dir: str | None,
+                 boosted_rounds: int = models.BOOSTED_ROUNDS) -> DataFrame:
     c = Cohort.read(spark, root)
     rows, probes = panel_rows(c)
-    f = models.fit(name, rows, len(probes))
+    f = models.fit(name, rows, len(probes), boosted_rounds=boosted_rounds)
     f.save(spark, f"{out_dir or new_run_dir(spark, 'models')}/{name}")
     imp = f.model.featureImportances.toArray()
     return spark.createDataFrame([(p, float(v)) for p, v in zip(probes, imp)],
@@ -58,9 +60,10 @@ def fit_forest(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     return _importances(spark, root, models.FOREST, out_dir)
 
 
-def fit_boosted(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def fit_boosted(spark: SparkSession, root: str, out_dir: str | None = None,
+                boosted_rounds: int = models.BOOSTED_ROUNDS) -> DataFrame:
     """Boosted trees on the panel: feature importances."""
-    return _importances(spark, root, models.BOOSTED, out_dir)
+    return _importances(spark, root, models.BOOSTED, out_dir, boosted_rounds)
 
 
 def fit_network(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -76,33 +79,31 @@ def fit_network(spark: SparkSession, root: str, out_dir: str | None = None) -> D
 def predict(spark: SparkSession, root: str) -> DataFrame:
     """Every kept sample with the panel scored by the logistic model."""
     c = Cohort.read(spark, root)
-    train, probes = panel_rows(c)
-    f = models.fit(models.LOGISTIC, train, len(probes))
-    everyone, _ = panel_rows(c, labelled=False)
+    everyone, probes = panel_rows(c, labelled=False)
+    f = models.fit(models.LOGISTIC, everyone.where("y is not null"), len(probes))
     return f.score(everyone).select("sample_id", "y_pred", "y_pred_prob")
 
 
 def predict_network(spark: SparkSession, root: str) -> DataFrame:
     """Every kept sample with the panel scored by the network (dropout off)."""
     c = Cohort.read(spark, root)
-    train, probes = panel_rows(c)
-    f = models.fit(models.NETWORK, train, len(probes))
-    everyone, _ = panel_rows(c, labelled=False)
+    everyone, probes = panel_rows(c, labelled=False)
+    f = models.fit(models.NETWORK, everyone.where("y is not null"), len(probes))
     s = f.score(everyone)
     return s.select("sample_id", "y_pred", "y_pred_prob",
                     F.greatest("y_pred_prob", F.lit(1.0) - F.col("y_pred_prob")).alias("confidence"))
 
 
-def model_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def model_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None,
+                    boosted_rounds: int = models.BOOSTED_ROUNDS) -> DataFrame:
     """Fit, save, reload by name and path, and score with the reloaded models.
 
     Raises if a reloaded model scores differently from the one saved.
     """
     c = Cohort.read(spark, root)
-    rows, probes = panel_rows(c)
-    everyone, _ = panel_rows(c, labelled=False)
+    everyone, probes = panel_rows(c, labelled=False)
     out = out_dir or new_run_dir(spark, "models")
-    fitted = fit_many(list(models.MODEL_NAMES), rows, len(probes))
+    fitted = fit_many(list(models.MODEL_NAMES), everyone.where("y is not null"), len(probes), boosted_rounds)
     scored = []
     for name, f in fitted.items():
         before = f.score(everyone).select("sample_id", F.col("y_pred_prob").alias("before"))
@@ -119,7 +120,8 @@ def model_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def train_models(c: Cohort, out: str, panel_name: str = DEFAULT_PANEL, test_size: float = 0.2,
-                 seed: int = 42, names: tuple[str, ...] = models.MODEL_NAMES) -> tuple[DataFrame, dict]:
+                 seed: int = 42, names: tuple[str, ...] = models.MODEL_NAMES,
+                 boosted_rounds: int = models.BOOSTED_ROUNDS) -> tuple[DataFrame, dict]:
     """The training job: split, fit, save and validate each named model; returns the metrics."""
     for name in names:
         models.check_name(name)
@@ -127,12 +129,12 @@ def train_models(c: Cohort, out: str, panel_name: str = DEFAULT_PANEL, test_size
     split = splits.holdout_split(rows.select("sample_id"), test_size, seed)
     train = cut_lineage(rows.join(split.where(~F.col("is_test")).select("sample_id"), "sample_id"))
     test = rows.join(split.where("is_test").select("sample_id"), "sample_id")
-    write_parquet(scaler_statistics(c), f"{out}/scaler")
+    write_parquet(scaler_statistics(c, scaling.probe_statistics(c.panel_values(probes))), f"{out}/scaler")
     write_parquet(c.gender_dictionary, f"{out}/gender_dictionary")
     spark = c.spark
     spark.createDataFrame([(i + 1, p) for i, p in enumerate(probes)], "rank int, probe_id string") \
         .write.mode("overwrite").parquet(f"{out}/features")
-    fitted = fit_many(list(names), train, len(probes))
+    fitted = fit_many(list(names), train, len(probes), boosted_rounds)
     metrics = []
     paths = {}
     for name, f in fitted.items():
@@ -174,8 +176,7 @@ def score_batch(spark: SparkSession, c: Cohort, artefacts: dict) -> DataFrame:
     probes = [r["probe_id"] for r in sorted(spark.read.parquet(artefacts["features"]).collect(),
                                             key=lambda r: r["rank"])]
     stats = spark.read.parquet(artefacts["scaler"])
-    sel = bounded_broadcast(spark.createDataFrame([(p,) for p in probes], "probe_id string"))
-    vals = (c.matrix.where(F.col("value").isNotNull()).join(sel, "probe_id", "left_semi")
+    vals = (c.matrix_of(probes).where(F.col("value").isNotNull())
             .join(c.tables.sample_meta.select("sample_id"), "sample_id", "left_semi"))
     s = bounded_broadcast(stats.select("probe_id", "mean", "std_pop"))
     z = vals.join(s, "probe_id").select(

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import drift, ingest, metadata, replicates, scaling
-from ..session import bounded_broadcast, new_run_dir
+from ..operators import drift, ingest, metadata, replicates
+from ..session import new_run_dir
 from ..sources.sinks import write_and_read, write_parquet
 from .cohort import DEFAULT_PANEL, Cohort
 
@@ -19,11 +19,8 @@ def ingest_measurements(spark: SparkSession, root: str, out_dir: str | None = No
     """
     c = Cohort.read(spark, root)
     out = out_dir or new_run_dir(spark, "ingest")
-    flagged = c.flagged.persist()  # both outputs read one scan and one shuffle
     write_parquet(c.quarantine, f"{out}/quarantine")
-    result = write_and_read(c.clean, f"{out}/measurements_clean")
-    flagged.unpersist()
-    return result
+    return write_and_read(c.clean, f"{out}/measurements_clean")
 
 
 def replicate_concordance(spark: SparkSession, root: str, min_r: float = replicates.MIN_R) -> DataFrame:
@@ -92,7 +89,8 @@ def feature_catalogue(spark: SparkSession, root: str) -> DataFrame:
 
 def join_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Measured samples joined to metadata (inner), with chip and probe counts."""
-    return Cohort.read(spark, root).joined.select("sample_id", "n_runs", "n_values", "y", "das")
+    c = Cohort.read(spark, root)
+    return c.joined.join(c.value_counts, "sample_id").select("sample_id", "n_runs", "n_values", "y", "das")
 
 
 def drop_unreliable_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -110,12 +108,13 @@ def zscore_covariate(spark: SparkSession, root: str) -> DataFrame:
     return Cohort.read(spark, root).samples_prepared.select("sample_id", "das", "das_z")
 
 
-def scaler_statistics(c: Cohort) -> DataFrame:
-    """Per-probe ``n, mean, std_pop`` plus a ``das`` row holding the sample deviation."""
+def scaler_statistics(c: Cohort, probe_stats: DataFrame | None = None) -> DataFrame:
+    """Per-probe ``n, mean, std_pop`` (by default of all probes) plus a ``das`` row holding the sample deviation."""
+    probe_stats = probe_stats if probe_stats is not None else c.probe_stats
     n, mean, sd = c.das_stats
     das = c.spark.createDataFrame([("das", n, mean, sd)],
                                   "probe_id string, n long, mean double, std_pop double")
-    return c.probe_stats.select("probe_id", F.col("n").cast("long"), "mean", "std_pop").unionByName(das)
+    return probe_stats.select("probe_id", F.col("n").cast("long"), "mean", "std_pop").unionByName(das)
 
 
 def scaler_fit(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -128,11 +127,7 @@ def scaler_fit(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
 def zscore_selected(spark: SparkSession, root: str, panel_name: str = DEFAULT_PANEL) -> DataFrame:
     """Z-scores of one panel's probes only, equal to the full matrix restricted to them."""
     c = Cohort.read(spark, root)
-    probes = c.panel_probes(panel_name, in_catalogue_only=False)
-    sel = bounded_broadcast(spark.createDataFrame([(p,) for p in probes], "probe_id string"))
-    vals = c.kept_values.join(sel, "probe_id", "left_semi")
-    stats = scaling.probe_statistics(vals)
-    return scaling.zscores(vals, stats).select("sample_id", "probe_id", "z")
+    return c.panel_z(c.panel_probes(panel_name, in_catalogue_only=False))
 
 
 def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -150,4 +145,4 @@ def project_features(spark: SparkSession, root: str, panel_name: str = DEFAULT_P
     missing = c.missing_from_catalogue(listed)
     if missing:
         raise ValueError(f"panel {panel_name!r} lists probes missing from the catalogue: {missing}")
-    return project(c.kept_values, c.kept, listed)
+    return project(c.panel_values(listed), c.kept, listed)

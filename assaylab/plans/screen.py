@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.stats import safe_ratio
-from ..operators import explore, screening
+from ..operators import evaluate, explore, screening
 from ..session import bounded_broadcast
 from .cohort import DEFAULT_PANEL, DEFAULT_SIGNATURE_PANEL, Cohort
 
@@ -52,12 +51,16 @@ def feature_corr_matrix(spark: SparkSession, root: str,
                         panel_name: str = DEFAULT_SIGNATURE_PANEL) -> DataFrame:
     """Absolute Pearson correlation between every pair of a panel's catalogue probes."""
     c = Cohort.read(spark, root)
-    return candidate_matrix(c, c.panel_probes(panel_name))
+    return panel_correlations(c, c.panel_probes(panel_name))
 
 
-def candidate_matrix(c: Cohort, candidates: list[str], rows: DataFrame | None = None) -> DataFrame:
-    """Pairwise absolute correlations of ``candidates`` over labelled rows."""
-    rows = rows if rows is not None else c.labelled_rows
+def panel_correlations(c: Cohort, probes: list[str]) -> DataFrame:
+    """Pairwise absolute correlations of a panel's probes, reading only their measurements."""
+    return candidate_matrix(c, probes, screening.labelled_rows(c.panel_values(probes), c.kept))
+
+
+def candidate_matrix(c: Cohort, candidates: list[str], rows: DataFrame) -> DataFrame:
+    """Pairwise absolute correlations of ``candidates`` over labelled ``rows``."""
     sel = F.broadcast(c.spark.createDataFrame([(p,) for p in candidates] or [("",)], "probe_id string"))
     crow = rows.join(sel, "probe_id", "left_semi")
     centres = {r["probe_id"]: r["m"] for r in crow.groupBy("probe_id").agg(F.avg("x").alias("m")).collect()}
@@ -106,39 +109,19 @@ def approx_probe_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def _panel_predictions(c: Cohort, panel_name: str) -> DataFrame:
     probes = c.panel_probes(panel_name)
-    sel = bounded_broadcast(c.spark.createDataFrame([(p,) for p in probes] or [("",)], "probe_id string"))
     lab = bounded_broadcast(c.labelled)
-    return (c.z.where(F.col("z").isNotNull()).join(sel, "probe_id", "left_semi").join(lab, "sample_id")
-            .select("probe_id", "y", (F.col("z") > 0).cast("int").alias("pred")))
-
-
-def confusion_counts(pred: DataFrame, keys: list[str], y: str = "y", p: str = "pred") -> DataFrame:
-    """``tn, fp, fn, tp`` per group, all four always present."""
-    yc, pc = F.col(y), F.col(p)
-    return pred.groupBy(*keys).agg(
-        F.count_if((yc == 0) & (pc == 0)).alias("tn"), F.count_if((yc == 0) & (pc == 1)).alias("fp"),
-        F.count_if((yc == 1) & (pc == 0)).alias("fn"), F.count_if((yc == 1) & (pc == 1)).alias("tp"))
-
-
-def rates(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Accuracy, sensitivity, specificity, precision and recall; 0 on an empty denominator."""
-    tn, fp, fn, tp = (F.col(x) for x in ("tn", "fp", "fn", "tp"))
-    return counts.select(
-        *keys,
-        safe_ratio(tp + tn, tp + tn + fp + fn).alias("accuracy"),
-        safe_ratio(tp, tp + fn).alias("sensitivity"),
-        safe_ratio(tn, tn + fp).alias("specificity"),
-        safe_ratio(tp, tp + fp).alias("precision"),
-        safe_ratio(tp, tp + fn).alias("recall"))
+    return (c.panel_z(probes).where(F.col("z").isNotNull()).join(lab, "sample_id")
+            .select("probe_id", "y", (F.col("z") > 0).cast("int").alias("y_pred")))
 
 
 def probe_confusion_matrix(spark: SparkSession, root: str, panel_name: str = DEFAULT_PANEL) -> DataFrame:
     """Confusion counts of the above-mean rule for each probe of a panel."""
     c = Cohort.read(spark, root)
-    return confusion_counts(_panel_predictions(c, panel_name), ["probe_id"])
+    return evaluate.confusion(_panel_predictions(c, panel_name), ["probe_id"])
 
 
 def probe_classification_rates(spark: SparkSession, root: str, panel_name: str = DEFAULT_PANEL) -> DataFrame:
     """Rates of the above-mean rule for each probe of a panel."""
     c = Cohort.read(spark, root)
-    return rates(confusion_counts(_panel_predictions(c, panel_name), ["probe_id"]), ["probe_id"])
+    counts = evaluate.confusion(_panel_predictions(c, panel_name), ["probe_id"])
+    return evaluate.rates(counts, ["probe_id"]).select("probe_id", *evaluate.RATE_METRICS)

@@ -16,7 +16,7 @@ from ..operators import models, screening, splits
 from ..session import bounded_broadcast, cut_lineage, new_run_dir
 from . import results
 from .cohort import DEFAULT_SIGNATURE_PANEL, Cohort
-from .screen import candidate_matrix
+from .screen import candidate_matrix, panel_correlations
 
 DEFAULT_M = 10
 PRUNE_THRESHOLD = 0.9
@@ -137,7 +137,7 @@ def prune(candidates: list[str], abs_r: dict[tuple[str, str], float | None], m:
 
 
 def correlations(c: Cohort, candidates: list[str], rows: DataFrame | None = None) -> dict:
-    mat = candidate_matrix(c, candidates, c.rows_for(rows))
+    mat = panel_correlations(c, candidates) if rows is None else candidate_matrix(c, candidates, c.rows_for(rows))
     return {(r["probe_a"], r["probe_b"]): r["abs_r"] for r in mat.collect()}
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows a side may hold and still be broadcast; beyond it the planner shuffles.
+# What a side may hold and still be broadcast; beyond it the planner shuffles.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -63,12 +65,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small.
+def _width(field: T.StructField) -> Column:
+    """Approximate bytes of one value."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+    if isinstance(field.dataType, T.ArrayType):
+        return F.greatest(F.coalesce(F.size(value), F.lit(0)), F.lit(0)) * 8 + 16
+    return F.lit(8)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when a count of its rows and bytes proves it small.
 
     The count is one cheap action on a small side (a catalogue, a sample
-    table or a dictionary).  Above the bound the DataFrame is returned
+    table or a dictionary).  Above a bound the DataFrame is returned
     unhinted and Catalyst/AQE choose a shuffle join.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = sum(map(_width, df.schema.fields), F.lit(0))
+    size = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(df) if size["n"] <= max_rows and size["bytes"] <= max_bytes else df

@@ -1,6 +1,7 @@
 """Saved results are found by any address of their storage, and a changed input is noticed."""
 
 from assaylab.plans import results
+from assaylab.session import bounded_broadcast
 from assaylab.streaming.state import unseen
 
 
@@ -21,3 +22,11 @@ def test_late_rows_are_new_and_repeats_are_not(spark):
                       "(2L, timestamp_ntz'2020-01-01'), (null, timestamp_ntz'2026-01-01') as b(k, t)")
     assert [r.k for r in unseen(batch, seen, ["k", "t"], "t").collect()] == [2]
     assert unseen(batch, None, ["k", "t"], "t").count() == 3
+
+
+def test_only_small_sides_are_broadcast(spark):
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    wide = spark.sql("select id, repeat('x', 1000) text, array(id, null) a, cast(null as string) t from range(100)")
+    assert hinted(bounded_broadcast(wide))
+    assert not hinted(bounded_broadcast(wide, max_rows=99))
+    assert not hinted(bounded_broadcast(wide, max_bytes=100_000))
