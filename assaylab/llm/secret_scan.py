@@ -2,9 +2,9 @@
 
 A worklist holds layers of text. Each layer is scanned, then searched for what can be
 unwrapped: percent and Unicode escapes, base64, and compressed data. What comes out is a new
-layer, until nothing new appears; a layer that was seen before is not taken again. Every
-layer knows which characters of the one above it stands for, so a finding at any depth is
-reported where it lies in the original text.
+layer, until nothing new appears; a layer that was seen before at the same place is not taken
+again. Every layer knows which characters of the one above it stands for, so a finding at any
+depth is reported where it lies in the original text.
 """
 
 from __future__ import annotations
@@ -59,6 +59,10 @@ class _Layer:
         self.text, self.stretches, self.name = text, stretches, name
         self._at = [s[0] for s in stretches]
 
+    def key(self) -> tuple:
+        """Equal for layers with the same text from the same places."""
+        return self.text, tuple(self.stretches)
+
     def place(self, start: int, end: int) -> tuple[int, int, bool]:
         """Where ``[start, end)`` lies in the original, and whether any of it was decoded."""
         i, j = bisect_right(self._at, start) - 1, bisect_right(self._at, end - 1) - 1
@@ -164,11 +168,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int, str]]:
     """
     found = {(kind, a, b): "" for kind, a, b in scan(text)}
     work = [_Layer(text, [(0, 0, len(text), False)], "")] if text else []
-    seen = {text}
+    seen = {layer.key() for layer in work}
     while work:
         for layer in work.pop().inner():
-            if layer.text and layer.text not in seen:
-                seen.add(layer.text)
+            if layer.text and layer.key() not in seen:
+                seen.add(layer.key())
                 work.append(layer)
                 for kind, a, b in scan(layer.text):
                     begin, finish, decoded = layer.place(a, b)

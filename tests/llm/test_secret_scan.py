@@ -60,6 +60,16 @@ def test_only_the_encoded_part_is_new():
     assert s.find_secrets(text) == [("assign", 0, 19, "percent"), ("assign", 25, 40, "")]
 
 
+def test_equal_secrets_are_found_at_every_place():
+    code = base64.b64encode(PLAIN.encode()).decode()
+    twice = base64.b64encode(f"{code} {code}".encode()).decode()
+    for text in (f"{code} and {code}", f"{twice} and {twice}", f"%41 {code} and {code}"):
+        places = {(m.start(), m.end()) for m in re.finditer(r"[\w+/]{20,}=*", text)}
+        assert len(places) == 2
+        assert {(kind, a, b) for kind, a, b, _ in s.find_secrets(text)} == {(kind, *p) for kind in ("assign", "access") for p in places}
+        assert s.masked(text).endswith("[SECRET] and [SECRET]")
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, f"a {PLAIN} b", 9, "x"), (2, None, None, "y"), (3, "clean", 5, "z")], "doc_id long, text string, n_chars long, secrets string")
     got = s.without_secrets(docs)
