@@ -10,12 +10,12 @@ depth is reported where it lies in the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
 from bisect import bisect_right
+from codecs import getincrementaldecoder
 from collections.abc import Iterator
 from urllib.parse import unquote_to_bytes
 
@@ -37,9 +37,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]+|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,})={0,2}")
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]++(?![_-])|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,})={0,2}")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _PACKED = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
            (b"\xfd7zXZ", lzma.LZMADecompressor))
+_BROKEN = (zlib.error, OSError, lzma.LZMAError, EOFError)
 
 
 def scan(text: str) -> Iterator[tuple[str, int, int]]:
@@ -108,9 +110,10 @@ class _Layer:
             if parts := [(m.start(), m.end(), decode(m[0])) for m in pattern.finditer(self.text)]:
                 yield self.replaced(parts, name)
         for m in _BASE64.finditer(self.text):
-            for name, text in _unpacked(m[0]):
-                begin, finish, _ = self.place(m.start(), m.end())
-                yield _Layer(text, [(0, begin, finish, True)], f"{self.name}>{name}" if self.name else name)
+            for a, b in _blobs(m[0]) if "\n" in m[0] else [(0, len(m[0]))]:
+                for name, text in _unpacked(m[0][a:b]):
+                    begin, finish, _ = self.place(m.start() + a, m.start() + b)
+                    yield _Layer(text, [(0, begin, finish, True)], f"{self.name}>{name}" if self.name else name)
 
 
 def _percent(run: str) -> str:
@@ -123,14 +126,87 @@ def _escapes(run: str) -> str:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
+def _blobs(run: str) -> Iterator[tuple[int, int]]:
+    """Where the base64 texts lie in a run of lines: each takes the lines that decode together."""
+    lines = [(m.start(), m.end()) for m in re.finditer(r"[^\r\n]+", run)]
+    first = 0
+    while first < len(lines):
+        upto = _packed_upto(run, lines, first) or _text_upto(run, lines, first)
+        yield lines[first][0], lines[upto - 1][1]
+        first = upto
+
+
+def _groups(run: str, lines: list[tuple[int, int]], first: int) -> Iterator[bytes]:
+    """What each line from ``first`` on adds to the decoded bytes."""
+    held = ""
+    for a, b in lines[first:-1]:
+        held += run[a:b]
+        whole = len(held) - len(held) % 4
+        yield _decoded(held[:whole])
+        held = held[whole:]
+    yield _decoded(held + run[slice(*lines[-1])])
+
+
+def _packed_upto(run: str, lines: list[tuple[int, int]], first: int) -> int:
+    """The line behind the compressed data that begin in line ``first``; 0 if none do."""
+    unpack, size = None, 0
+    for k, data in enumerate(_groups(run, lines, first), first):
+        if not unpack:
+            if not (start := _unpacker(data)):
+                return 0
+            unpack = start()
+        size += len(data)
+        try:
+            while not unpack.eof and unpack.decompress(data, 1 << 20):
+                data = getattr(unpack, "unconsumed_tail", b"")
+        except _BROKEN:
+            return k if k > first else 0
+        if unpack.eof:
+            left = -(-(size - len(unpack.unused_data)) * 4 // 3)
+            for k in range(first, len(lines)):
+                left -= lines[k][1] - lines[k][0]
+                if left <= 0:
+                    return k + 1
+    return len(lines)
+
+
+def _text_upto(run: str, lines: list[tuple[int, int]], first: int) -> int:
+    """The line behind the text that begins in line ``first``, which is a line long at least."""
+    decoder, last = getincrementaldecoder("utf-8")(), len(lines) - 1
+    for k, data in enumerate(_groups(run, lines, first), first):
+        try:
+            decoder.decode(data, k == last)
+        except UnicodeDecodeError:
+            return max(k, first + 1)
+    above = "".join(run[a:b] for a, b in lines[first:last])
+    word = run[slice(*lines[last])]
+    # A short word can decode to text by chance, but seldom as an encoder would have written it.
+    if above and _WORD.fullmatch(word) and (not _is_whole(above + word) or len(above) % 4 and _is_whole(above)):
+        return last
+    return len(lines)
+
+
+def _is_whole(plain: str) -> bool:
+    """Whether base64 without padding can end here: the bits that its last byte leaves over are 0."""
+    over = len(plain) % 4
+    return over == 0 or over == 2 and plain[-1] in "AQgw" or over == 3 and plain[-1] in "AEIMQUYcgkosw048"
+
+
+def _decoded(run: str) -> bytes:
+    """Bytes of a base64 text, whatever its alphabet, line ends and padding."""
+    plain = "".join(run.split()).rstrip("=").translate(str.maketrans("-_", "+/"))
+    return base64.b64decode(plain[: len(plain) - (len(plain) % 4 == 1)] + "=" * (-len(plain) % 4 % 3))
+
+
+def _unpacker(data: bytes):
+    """What makes a decompressor for ``data``; None if they are not compressed."""
+    return next((new for magic, new in _PACKED if data.startswith(magic)), None)
+
+
 def _unpacked(run: str) -> Iterator[tuple[str, str]]:
     """Texts in a base64 run; none if it is an ordinary long word."""
-    plain = "".join(run.split()).rstrip("=").translate(str.maketrans("-_", "+/"))
-    try:
-        data = base64.b64decode(plain[: len(plain) - (len(plain) % 4 == 1)] + "=" * (-len(plain) % 4 % 3))
-    except binascii.Error:
-        return
-    if start := next((new for magic, new in _PACKED if data.startswith(magic)), None):
+    data = _decoded(run)
+    if start := _unpacker(data):
         for text in _inflated(start(), data):
             yield "base64>compressed", text
         return
@@ -155,7 +231,7 @@ def _inflated(unpack, data: bytes, step: int = 1 << 20) -> Iterator[str]:
             if (cut := held.rfind(b"\n")) >= step:
                 yield held[:cut].decode("utf-8", "replace")
                 held = held[cut:]
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
+    except _BROKEN:
         pass
     if held:
         yield held.decode("utf-8", "replace")

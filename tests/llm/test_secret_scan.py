@@ -70,6 +70,23 @@ def test_equal_secrets_are_found_at_every_place():
         assert s.masked(text).endswith("[SECRET] and [SECRET]")
 
 
+def test_lines_of_base64_end_where_the_text_does():
+    b64 = lambda b: base64.b64encode(b).decode().rstrip("=")
+    one = [b64(f"{PLAIN}{'.' * n}".encode()) for n in range(4)]
+    assert [len(c) for c in one] == [64, 66, 67, 68]
+    wrapped = base64.encodebytes((PLAIN + " ").encode() * 57).decode().strip()
+    packed = base64.encodebytes(gzip.compress(bytes(range(90)) + PLAIN.encode())).decode().strip().rstrip("=")
+    assert len(wrapped.split()[-1]) == 76
+    for code in (*one, wrapped, packed):
+        for after in ("hello there", "and so on", "The end", "2024 was", "a", "well-known words", "end", "Then\nmore"):
+            for end in ("\n", "\r\n"):
+                assert {f[1:3] for f in s.find_secrets(f"see {code}{end}{after}")} == {(4, 4 + len(code))}, (code, after)
+    other = b64(b"\xff" * 48)
+    assert s.masked(f"{other}\n{wrapped}\nnext") == f"{other}\n[SECRET]\nnext"
+    safe = base64.urlsafe_b64encode(b"~~~???" + PLAIN.encode()).decode()
+    assert s.masked(f"{other}\n{safe} next") == f"{other}\n[SECRET] next"
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, f"a {PLAIN} b", 9, "x"), (2, None, None, "y"), (3, "clean", 5, "z")], "doc_id long, text string, n_chars long, secrets string")
     got = s.without_secrets(docs)
