@@ -39,7 +39,7 @@ _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]++(?![_-])|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,})={0,2}")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
-_PACKED = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
+_PACKED = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), ((b"x\x01", b"x^", b"x\x9c", b"x\xda"), zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
            (b"\xfd7zXZ", lzma.LZMADecompressor))
 _BROKEN = (zlib.error, OSError, lzma.LZMAError, EOFError)
 
@@ -131,7 +131,7 @@ def _blobs(run: str) -> Iterator[tuple[int, int]]:
     lines = [(m.start(), m.end()) for m in re.finditer(r"[^\r\n]+", run)]
     first = 0
     while first < len(lines):
-        upto = _packed_upto(run, lines, first) or _text_upto(run, lines, first)
+        upto = max(_packed_upto(run, lines, first), _text_upto(run, lines, first))
         yield lines[first][0], lines[upto - 1][1]
         first = upto
 
@@ -199,7 +199,7 @@ def _decoded(run: str) -> bytes:
 
 
 def _unpacker(data: bytes):
-    """What makes a decompressor for ``data``; None if they are not compressed."""
+    """What makes a decompressor for ``data``; None if they do not begin like compressed data. Text may."""
     return next((new for magic, new in _PACKED if data.startswith(magic)), None)
 
 
@@ -209,7 +209,6 @@ def _unpacked(run: str) -> Iterator[tuple[str, str]]:
     if start := _unpacker(data):
         for text in _inflated(start(), data):
             yield "base64>compressed", text
-        return
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:

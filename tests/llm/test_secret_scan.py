@@ -87,6 +87,14 @@ def test_lines_of_base64_end_where_the_text_does():
     assert s.masked(f"{other}\n{safe} next") == f"{other}\n[SECRET] next"
 
 
+def test_text_that_begins_like_compressed_data():
+    for start in ("x-auth-", "x^2 ", "BZh9 "):
+        for data in (f"{start}{PLAIN}", f"{start}{'and so on ' * 20}{PLAIN}"):
+            code = base64.encodebytes(data.encode()).decode().strip()
+            assert s.masked(f"see {code} there") == "see [SECRET] there", data
+            assert s.masked(f"see {code.replace(chr(10), '')} there") == "see [SECRET] there", data
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, f"a {PLAIN} b", 9, "x"), (2, None, None, "y"), (3, "clean", 5, "z")], "doc_id long, text string, n_chars long, secrets string")
     got = s.without_secrets(docs)
