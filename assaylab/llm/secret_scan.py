@@ -17,6 +17,7 @@ import zlib
 from bisect import bisect_right
 from codecs import getincrementaldecoder
 from collections.abc import Iterator
+from unicodedata import category
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -139,8 +140,8 @@ def _blobs(run: str) -> Iterator[tuple[int, int]]:
 def _groups(run: str, lines: list[tuple[int, int]], first: int) -> Iterator[bytes]:
     """What each line from ``first`` on adds to the decoded bytes."""
     held = ""
-    for a, b in lines[first:-1]:
-        held += run[a:b]
+    for k in range(first, len(lines) - 1):
+        held += run[slice(*lines[k])]
         whole = len(held) - len(held) % 4
         yield _decoded(held[:whole])
         held = held[whole:]
@@ -172,12 +173,12 @@ def _packed_upto(run: str, lines: list[tuple[int, int]], first: int) -> int:
 
 def _text_upto(run: str, lines: list[tuple[int, int]], first: int) -> int:
     """The line behind the text that begins in line ``first``, which is a line long at least."""
-    decoder, last = getincrementaldecoder("utf-8")(), len(lines) - 1
-    for k, data in enumerate(_groups(run, lines, first), first):
-        try:
-            decoder.decode(data, k == last)
-        except UnicodeDecodeError:
-            return max(k, first + 1)
+    upto = _decodes_upto("utf-8", run, lines, first)
+    if upto == first or b"\0" in _decoded(run[slice(*lines[first])]):
+        upto = max(upto, *(_decodes_upto(e, run, lines, first) for e in ("utf-16-le", "utf-16-be")))
+    if upto < len(lines):
+        return max(upto, first + 1)
+    last = len(lines) - 1
     above = "".join(run[a:b] for a, b in lines[first:last])
     word = run[slice(*lines[last])]
     # A short word can decode to text by chance, but seldom as an encoder would have written it.
@@ -186,6 +187,22 @@ def _text_upto(run: str, lines: list[tuple[int, int]], first: int) -> int:
     return len(lines)
 
 
+def _decodes_upto(encoding: str, run: str, lines: list[tuple[int, int]], first: int) -> int:
+    """The first line from ``first`` on that does not continue a text in ``encoding``.
+
+    Most bytes can be read as UTF-16; what gives characters that do not exist is not taken for text.
+    """
+    decoder = getincrementaldecoder(encoding)()
+    for k, data in enumerate(_groups(run, lines, first), first):
+        try:
+            text = decoder.decode(data, k == len(lines) - 1)
+        except UnicodeDecodeError:
+            return k
+        if encoding != "utf-8" and any(category(c) in ("Cn", "Co") for c in text):
+            return k
+    return len(lines)
+
+
 def _is_whole(plain: str) -> bool:
     """Whether base64 without padding can end here: the bits that its last byte leaves over are 0."""
     over = len(plain) % 4
@@ -194,7 +211,7 @@ def _is_whole(plain: str) -> bool:
 
 def _decoded(run: str) -> bytes:
     """Bytes of a base64 text, whatever its alphabet, line ends and padding."""
-    plain = "".join(run.split()).rstrip("=").translate(str.maketrans("-_", "+/"))
+    plain = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
     return base64.b64decode(plain[: len(plain) - (len(plain) % 4 == 1)] + "=" * (-len(plain) % 4 % 3))
 
 
@@ -204,21 +221,30 @@ def _unpacker(data: bytes):
 
 
 def _unpacked(run: str) -> Iterator[tuple[str, str]]:
-    """Texts in a base64 run; none if it is an ordinary long word."""
+    """Texts in a base64 run; none if it holds neither text nor compressed data."""
     data = _decoded(run)
     if start := _unpacker(data):
-        for text in _inflated(start(), data):
-            yield "base64>compressed", text
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return
-    if all(c.isprintable() or c in "\t\r\n" for c in text):
+        for part in _inflated(start(), data):
+            for text in _readings(part, "replace"):
+                yield "base64>compressed", text
+    for text in _readings(data):
         yield "base64", text
 
 
-def _inflated(unpack, data: bytes, step: int = 1 << 20) -> Iterator[str]:
-    """Decompressed text in parts that end at a line break, which no secret spans."""
+def _readings(data: bytes, errors: str = "strict") -> Iterator[str]:
+    """``data`` as UTF-8 and as UTF-16, where it can be that; a character cut off at the end is left out.
+
+    Secrets are ASCII, so in UTF-16 they come with zero bytes.
+    """
+    for encoding in ("utf-8", "utf-16-le", "utf-16-be") if b"\0" in data else ("utf-8",):
+        try:
+            yield getincrementaldecoder(encoding)(errors).decode(data)
+        except UnicodeDecodeError:
+            pass
+
+
+def _inflated(unpack, data: bytes, step: int = 1 << 20) -> Iterator[bytes]:
+    """Decompressed data in parts that end at a line break, which no secret spans."""
     held = b""
     try:
         while not unpack.eof:
@@ -228,12 +254,12 @@ def _inflated(unpack, data: bytes, step: int = 1 << 20) -> Iterator[str]:
             data = unpack.unconsumed_tail if hasattr(unpack, "unconsumed_tail") else b""
             held += part
             if (cut := held.rfind(b"\n")) >= step:
-                yield held[:cut].decode("utf-8", "replace")
+                yield held[:cut]
                 held = held[cut:]
     except _BROKEN:
         pass
     if held:
-        yield held.decode("utf-8", "replace")
+        yield held
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, str]]:

@@ -95,6 +95,17 @@ def test_text_that_begins_like_compressed_data():
             assert s.masked(f"see {code.replace(chr(10), '')} there") == "see [SECRET] there", data
 
 
+def test_encoded_text_of_any_kind():
+    for beside in ("mot de passe\u00a0: ", "\u3000パスワード ", "zero\u200bwidth ", "form\ffeed ", "nul\0", "パスワード" * 30):
+        for encoding in ("utf-8", "utf-16", "utf-16-le", "utf-16-be"):
+            data = f"{beside}{PLAIN} {beside}".encode(encoding)
+            for raw in (data, gzip.compress(data)):
+                for code in (base64.b64encode(raw).decode(), base64.encodebytes(raw).decode().strip()):
+                    assert s.masked(f"see {code} there") == "see [SECRET] there", (beside, encoding)
+    words = "Internationalization/of/ordinary/words and Donaudampfschifffahrtsgesellschaft"
+    assert s.find_secrets(words) == []
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, f"a {PLAIN} b", 9, "x"), (2, None, None, "y"), (3, "clean", 5, "z")], "doc_id long, text string, n_chars long, secrets string")
     got = s.without_secrets(docs)
