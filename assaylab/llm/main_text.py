@@ -2,8 +2,8 @@
 
 Each block of text gives points for its length and its commas to the containers around it,
 fewer the further up. A container's points are discounted by the share of its text that is
-links. The best container is the article; siblings that score well or read like prose belong
-to it. Menus, adverts, comments and the like are left out from the start.
+links. The best container is the article. Where the page marks it as such, siblings that score
+well or read like prose belong to it; elsewhere all siblings do that are not mostly links. Menus, adverts, comments and the like are left out from the start.
 """
 
 from __future__ import annotations
@@ -148,6 +148,8 @@ def main_text(html: str) -> str:
         e = tree.parent[e]
         if tree.tag[e] in ("article", "main"):
             best = e
+    if tree.tag[best] not in ("article", "main"):
+        return _with_siblings(tree, best, length)
     around = tree.parent[best]
     good = {best} | {e for e, s in score.items() if tree.parent[e] == around and s >= score[best] / 5}
 
@@ -163,6 +165,22 @@ def main_text(html: str) -> str:
     return "\n\n".join(text for element, text, in_links in tree.blocks if belongs(element, text, in_links))
 
 
+def _with_siblings(tree: _Tree, best: int, length: dict[int, int]) -> str:
+    """Text of ``best`` and of all that stands beside it, of whatever size and element, but for what is mostly links."""
+    around, size = tree.parent[best], length[best]
+    while around > 0 and length.get(around, size) == size:  # it holds nothing else
+        best, around = around, tree.parent[around]
+    parts: dict[int, list[tuple[str, int]]] = {}
+    for k, (element, text, in_links) in enumerate(tree.blocks):
+        part = -1 - k  # text that stands in no element of its own
+        while element >= 0 and element != around:
+            part, element = element, tree.parent[element]
+        if element == around:
+            parts.setdefault(part, []).append((text, in_links))
+    return "\n\n".join(text for part, blocks in parts.items() for text, _ in blocks
+                       if part == best or 2 * sum(n for _, n in blocks) <= sum(len(t) for t, _ in blocks))
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` (main text) and ``n_chars`` (its code points) of every row.
 

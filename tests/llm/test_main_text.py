@@ -23,6 +23,13 @@ def test_plain_containers_and_siblings():
     assert main_text(html) == f"Title\n\n{LONG}\n\n{LONG}\n\nshort\n\n{LONG}"
 
 
+def test_everything_beside_the_best_container():
+    links = '<ul><li><a href="/1">One other page</a></li><li><a href="/2">Two</a></li></ul>'
+    beside = "<p>A short lead.</p><h3>Parts</h3><ul><li>first</li><li>second</li></ul><blockquote>Said so.</blockquote><table><tr><td>7</td></tr></table><div>Small box</div>"
+    html = page(f"<div>{beside}{links}<div><div>{f'<p>{LONG}</p>' * 9}</div></div>bare end</div>")
+    assert main_text(html).split("\n\n") == ["A short lead.", "Parts", "first", "second", "Said so.", "7", "Small box", *[LONG] * 9, "bare end"]
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep" + "</div>" * 3000
     rows = [(1, None, None), (2, "u", ""), (3, "u", "just text"), (4, "u", page("")), (5, "u", "<p>a<p>b</div></p>"), (6, "u", "a < b <p class='x>y"), (None, "u", deep)]
