@@ -27,6 +27,9 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\srel\s*=\s*["']?canonical["'\s/>])[^>]*?\shref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\shttp-equiv\s*=\s*["']?refresh["'\s/>])[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
+#: How an ampersand is written in an attribute.
+_AMPERSAND = "&(?:amp|AMP|#0*38|#[xX]0*26);"
+
 
 def host_of(url: Column) -> Column:
     """Lower-cased (A-Z) text from the first ``://`` to the next ``/``, ``?`` or ``#``; else empty."""
@@ -69,6 +72,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     """``(source, target)`` addresses of canonical links and of refresh redirects in ``html``."""
     links = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
     found = pages.select("url", F.explode(links).alias("link")).where("link != ''")
+    found = found.withColumn("link", F.regexp_replace("link", _AMPERSAND, "&"))
     return found.select(F.col("url").alias("source"), _absolute(F.col("link"), F.col("url")).alias("target"))
 
 

@@ -65,6 +65,12 @@ def test_links_declared_by_pages(spark):
     assert sorted(map(tuple, got)) == [("http://a.net/x/y", "http://a.net/x/q"), ("http://a.net/x/y", "http://a.net/z"), ("http://b.net", "https://c.net/")]
 
 
+def test_links_with_character_references(spark):
+    rows = [(f"http://a.net/{i}", f'<link rel="canonical" href="http://b.net/?x=1{amp}y=2">') for i, amp in enumerate(["&", "&amp;", "&#38;", "&#x26;"])]
+    got = urls.page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert [r.target for r in got] == ["http://b.net/?x=1&y=2"] * 4
+
+
 def test_shards_are_even_and_shuffled(spark, tmp_path):
     docs = [(i, f"text é {i}") for i in range(2000)] + [(None, None), (5, "text é 5"), (7, "")] + [(9, "hot")] * 900
     df = spark.createDataFrame([(d, t, 1) for d, t in docs], "doc_id long, text string, record int").repartition(7)
