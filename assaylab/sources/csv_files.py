@@ -23,13 +23,19 @@ def cells(line: Column) -> Column:
     """Cells of a CSV line. Quoted ones may hold commas, and quotes written twice."""
     found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*+"|[^,]*)'), F.lit(1))
     plain = lambda c: F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))
-    return F.transform(found, lambda c: F.when(c.startswith('"'), plain(c)).otherwise(c))
+    return F.transform(found, lambda c: F.when(c.rlike('(?s)^".*"$'), plain(c)).otherwise(c))
 
 
-def _present(text: Column) -> Column:
+def present(text: Column) -> Column:
+    """``text``, or null where it stands for a missing value."""
     return F.when(~text.isin(*MISSING), text)
 
 
+def decimal(text: Column) -> Column:
+    """The decimal number that ``text`` spells, blanks around it ignored; null for anything else."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), F.regexp_replace(text, r"\s", "").cast("double"))
+
+
 def read_matrix_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``(samples, values)`` of a gene x sample file.
 
@@ -46,14 +52,14 @@ def read_matrix_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     rows = lines.where(F.col("value") != header["value"]).select(cells(F.col("value")).alias("cells"))
     values = rows.select(F.col("cells")[0].alias("probe_id"), F.posexplode("cells").alias("sample_id", "cell")).where("sample_id > 0")
     return (names.where("sample_id > 0").select(F.col("sample_id").cast("long"), "sample_code"),
-            values.select(F.col("sample_id").cast("long"), "probe_id", _present(F.col("cell")).cast("double").alias("value")))
+            values.select(F.col("sample_id").cast("long"), "probe_id", present(F.col("cell")).cast("double").alias("value")))
 
 
 def read_metadata_csv(spark: SparkSession, path: str, headers: dict[str, str] = METADATA_HEADERS) -> DataFrame:
     """The columns that ``headers`` names, by their names in the cohort tables, missing values as null."""
     raw = spark.read.csv(path, header=True, multiLine=True, escape='"')
     types = {f.name: f.dataType for f in SCHEMAS["sample_meta"]}
-    return raw.select(*(_present(F.col(f"`{header}`")).cast(types[name]).alias(name) for name, header in headers.items()))
+    return raw.select(*(present(F.col(f"`{header}`")).cast(types[name]).alias(name) for name, header in headers.items()))
 
 
 def _as_table(df: DataFrame, name: str) -> DataFrame:

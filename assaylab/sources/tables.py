@@ -72,6 +72,13 @@ PROBE_PANELS_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()),
 ])
 
+#: Lines of CSV files that partner studies deliver, one file per study.
+STUDY_LINES_SCHEMA = T.StructType([
+    T.StructField("study_id", T.LongType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS = {
     "measurements": MEASUREMENTS_SCHEMA,
     "sample_meta": SAMPLE_META_SCHEMA,
@@ -87,6 +94,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_study_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The lines of every study's file of one kind: ``matrix_lines`` or ``metadata_lines``."""
+    return spark.read.schema(STUDY_LINES_SCHEMA).parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
 @dataclass(frozen=True)
 class CohortTables:
     """The raw tables of one cohort delivery."""
