@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import neighbors, splits
-from ..session import new_run_dir
+from ..session import bounded_broadcast, new_run_dir
 from ..sources.sinks import write_parquet
 from .cohort import Cohort
 from .prepare import scaler_statistics
@@ -75,6 +75,15 @@ def nearest_neighbor_report(spark: SparkSession, root: str) -> DataFrame:
     return report(Cohort.read(spark, root))
 
 
+def imputation_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Hide each known label in turn, fill it from the other labelled samples and count how often it is right."""
+    c = Cohort.read(spark, root)
+    packed = neighbors.pack_samples(c.kept_values, c.catalogue).join(bounded_broadcast(c.labelled.select("sample_id")), "sample_id").persist()
+    n = packed.count()
+    best = neighbors.exact_neighbours(packed, packed.select(*(F.col(k).alias(k) for k in packed.columns)), c.n_probes, n, n)
+    return neighbors.imputation_accuracy(c.labelled, neighbors.neighbour_report(best))
+
+
 def impute_labels(spark: SparkSession, root: str) -> DataFrame:
     """Label variants filled from agreeing nearest neighbours under two thresholds."""
     return variants(Cohort.read(spark, root))

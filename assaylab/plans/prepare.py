@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import drift, ingest, metadata, replicates
+from ..operators import chips, drift, ingest, metadata, replicates
 from ..session import new_run_dir
 from ..sources.sinks import write_and_read, write_parquet
 from .cohort import DEFAULT_PANEL, Cohort
@@ -37,6 +37,12 @@ def run_drift(spark: SparkSession, root: str, panel_name: str = drift.HOUSEKEEPI
     return drift.run_drift(c.clean_values, panel, c.tables.assay_runs, max_shift)
 
 
+def chip_corrected_values(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clean values without the effect of their chip, written and read back."""
+    out = out_dir or new_run_dir(spark, "chips")
+    return write_and_read(chips.remove_chip_effects(Cohort.read(spark, root).clean_values), f"{out}/measurements_corrected")
+
+
 def measurement_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Measurement rows rejected on ingest, each once, with the reason."""
     c = Cohort.read(spark, root)

@@ -98,6 +98,42 @@ SELECT raw.run_id, raw.n_rows, raw.n_rows - dist.n_distinct AS n_repeats, dist.n
 FROM raw JOIN dist USING (run_id) JOIN bstats USING (run_id)
 """
 
+# Medians of the pooled reference sample: per probe over all chips, then per chip over the differences.
+CHIP_CORRECTED_VALUES_SQL = COHORT_STAGES + """
+, cv AS (SELECT DISTINCT sample_id, run_id, probe_id, value FROM clean WHERE value IS NOT NULL),
+usual AS (SELECT probe_id, median(value) AS u FROM cv WHERE sample_id = 100000001 GROUP BY probe_id),
+chip AS (
+  SELECT run_id, median(value - u) AS shift FROM cv JOIN usual USING (probe_id) WHERE sample_id = 100000001 GROUP BY run_id
+)
+SELECT cv.*, shift, value - shift AS corrected FROM cv LEFT JOIN chip USING (run_id)
+"""
+
+SAMPLE_OUTLIERS_SQL = COHORT_STAGES + """
+, far AS (
+  SELECT sample_id, count(*) AS n_values, avg(z * z) AS distance, first(probe_id ORDER BY abs(z) DESC, probe_id) AS top_probe
+  FROM z WHERE z IS NOT NULL GROUP BY sample_id
+),
+box AS (SELECT quantile_cont(distance, 0.25) AS q1, quantile_cont(distance, 0.75) AS q3 FROM far)
+SELECT sample_id, n_values, distance, distance > q3 + 1.5 * (q3 - q1) AS is_outlier, top_probe FROM far, box
+"""
+
+COEXPRESSION_PARTNERS_SQL = COHORT_STAGES + """
+, v AS (SELECT sample_id, probe_id, value FROM kv WHERE value IS NOT NULL),
+chosen AS (SELECT DISTINCT probe_id FROM probe_panels WHERE panel_name = 'response_top10' AND probe_id IN (SELECT probe_id FROM cat)),
+pair AS (
+  SELECT a.probe_id, b.probe_id AS partner_id, count(*) AS n, covar_pop(a.value, b.value) AS c, var_pop(a.value) AS va, var_pop(b.value) AS vb
+  FROM v a JOIN v b USING (sample_id)
+  WHERE a.probe_id IN (SELECT probe_id FROM chosen) AND a.probe_id <> b.probe_id
+  GROUP BY ALL HAVING count(*) >= 3 AND min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+),
+placed AS (
+  SELECT probe_id, partner_id, n, c / sqrt(va * vb) AS r,
+         row_number() OVER (PARTITION BY probe_id ORDER BY abs(c / sqrt(va * vb)) DESC, partner_id) AS rank
+  FROM pair
+)
+SELECT placed.*, (SELECT min(gene_symbol) FROM probes WHERE probe_id = partner_id) AS gene_symbol FROM placed WHERE rank <= 10
+"""
+
 SAMPLE_PROBE_MATRIX_SQL = COHORT_STAGES + "SELECT sample_id, probe_id, value, n_runs FROM mat"
 
 # Each chip of a multi-chip sample against the leave-one-out mean of its other chips.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluate, explore, screening
-from ..session import bounded_broadcast
+from ..operators import coexpression, evaluate, explore, outliers, screening, significance
+from ..session import bounded_broadcast, cut_lineage
 from .cohort import DEFAULT_PANEL, DEFAULT_SIGNATURE_PANEL, Cohort
 
 
@@ -30,6 +30,26 @@ def anova_f(spark: SparkSession, root: str) -> DataFrame:
     return screening.anova_f(Cohort.read(spark, root).labelled_rows)
 
 
+def response_significance(spark: SparkSession, root: str) -> DataFrame:
+    """P-value of every probe's F score, adjusted for testing all of them at once."""
+    scores = screening.anova_f(Cohort.read(spark, root).labelled_rows).where("f_score is not null")
+    p = significance.f_p_value(F.col("f_score"), F.lit(1), F.col("n") - 2)
+    return significance.adjust_for_tests(cut_lineage(scores.withColumn("p_value", p)), "probe_id")
+
+
+def coexpression_partners(spark: SparkSession, root: str, panel_name: str = DEFAULT_PANEL, k: int = 10) -> DataFrame:
+    """For each probe of a panel, the ``k`` catalogue probes that move with it most, with their genes."""
+    c = Cohort.read(spark, root)
+    found = coexpression.partners(c.kept_values, c.panel_values(c.panel_probes(panel_name)), k)
+    genes = c.tables.probes.groupBy(F.col("probe_id").alias("partner_id")).agg(F.min("gene_symbol").alias("gene_symbol"))
+    return found.join(genes, "partner_id", "left").select("probe_id", "rank", "partner_id", "gene_symbol", "n", "r")
+
+
+def sample_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Kept samples by their distance from the cohort's mean profile, with those beyond the box-plot fence marked."""
+    return outliers.flag_outliers(cut_lineage(outliers.profile_distances(Cohort.read(spark, root).z)))
+
+
 def probe_roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC area of every probe's value as a response score."""
     return screening.roc_auc(Cohort.read(spark, root).ranks)

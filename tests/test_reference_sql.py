@@ -16,6 +16,9 @@ CASES = [
     ("delivery_audit", prepare.delivery_audit, rs.DELIVERY_AUDIT_SQL, ["run_id"]),
     ("sample_probe_matrix", prepare.sample_probe_matrix, rs.SAMPLE_PROBE_MATRIX_SQL,
      ["sample_id", "probe_id"]),
+    ("chip_corrected_values", prepare.chip_corrected_values, rs.CHIP_CORRECTED_VALUES_SQL, ["sample_id", "run_id", "probe_id"]),
+    ("sample_outliers", screen.sample_outliers, rs.SAMPLE_OUTLIERS_SQL, ["sample_id"]),
+    ("coexpression_partners", screen.coexpression_partners, rs.COEXPRESSION_PARTNERS_SQL, ["probe_id", "rank"]),
     ("replicate_concordance", prepare.replicate_concordance, rs.REPLICATE_CONCORDANCE_SQL,
      ["sample_id", "run_id"]),
     ("run_drift", prepare.run_drift, rs.RUN_DRIFT_SQL, ["run_id"]),
