@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import bounded_broadcast
-from .network import NetworkModel, train_network
+from .network import LEARNING_RATE, NetworkModel, train_network
 
 LOGISTIC = "LogisticRegression"
 FOREST = "RandomForest"
@@ -26,6 +26,9 @@ BOOSTED = "BoostedTrees"
 NETWORK = "NeuralNetwork"
 MODEL_NAMES = (LOGISTIC, FOREST, BOOSTED, NETWORK)
 
+#: The setting of each model that can be tuned; its usual value is in the constants below.
+TUNABLE = {LOGISTIC: "C", FOREST: "max_depth", BOOSTED: "learning_rate", NETWORK: "learning_rate"}
+
 SEED = 42
 FOREST_TREES = 100
 FOREST_MAX_DEPTH = 30  # the engine's limit; the forest is otherwise unbounded
@@ -130,22 +133,22 @@ class Fitted:
         return path
 
 
-def estimator(name: str, n_rows: int, boosted_rounds: int = BOOSTED_ROUNDS):
-    """The MLlib estimator behind a model name.
+def estimator(name: str, n_rows: int, boosted_rounds: int = BOOSTED_ROUNDS, setting: float | None = None):
+    """The MLlib estimator behind a model name; ``setting`` is the value of its :data:`TUNABLE`.
 
-    ``regParam = 1 / n`` with ``standardization=False`` makes MLlib's mean
-    loss plus penalty proportional to the summed loss plus ``0.5 |w|^2``
-    (C = 1); the intercept is not penalised.
+    ``regParam = 1 / (C n)`` with ``standardization=False`` makes MLlib's mean
+    loss plus penalty proportional to C times the summed loss plus ``0.5 |w|^2``
+    (C = 1 by default); the intercept is not penalised.
     """
-    reg = 1.0 / max(1, n_rows)
+    reg = 1.0 / (max(1, n_rows) * (setting or 1.0))
     if name == LOGISTIC:
         return LogisticRegression(regParam=reg, elasticNetParam=0.0, standardization=False,
                                   maxIter=1000, tol=1e-10, fitIntercept=True)
     if name == FOREST:
-        return RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=FOREST_MAX_DEPTH, impurity="gini",
+        return RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=int(setting or FOREST_MAX_DEPTH), impurity="gini",
                                       featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED)
     if name == BOOSTED:
-        return GBTClassifier(maxIter=boosted_rounds, maxDepth=BOOSTED_DEPTH, stepSize=BOOSTED_STEP,
+        return GBTClassifier(maxIter=boosted_rounds, maxDepth=BOOSTED_DEPTH, stepSize=setting or BOOSTED_STEP,
                              lossType="logistic", seed=SEED)
     raise ValueError(f"{name!r} is not an MLlib model")
 
@@ -157,13 +160,14 @@ def lasso(n_rows: int) -> LogisticRegression:
 
 
 def fit(name: str, rows: DataFrame, n_features: int, n_rows: int | None = None,
-        boosted_rounds: int = BOOSTED_ROUNDS) -> Fitted:
+        boosted_rounds: int = BOOSTED_ROUNDS, setting: float | None = None) -> Fitted:
     """Fit the named model on ``rows`` (``sample_id, y, x``), which are cached for as long as it takes."""
     check_name(name)
     n_rows = n_rows if n_rows is not None else rows.count()
     data = (_ordered(rows, n_rows) if name == NETWORK else _mllib_frame(rows, n_rows)).cache()
     try:
-        model = train_network(data, n_features) if name == NETWORK else estimator(name, n_rows, boosted_rounds).fit(data)
+        model = (train_network(data, n_features, lr=setting or LEARNING_RATE) if name == NETWORK
+                 else estimator(name, n_rows, boosted_rounds, setting).fit(data))
     finally:
         data.unpersist()
     return Fitted(name, model, n_features)

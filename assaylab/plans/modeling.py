@@ -25,11 +25,11 @@ def panel_rows(c: Cohort, panel_name: str = DEFAULT_PANEL, labelled: bool = True
 
 
 def fit_many(names: list[str], rows: DataFrame, n_features: int,
-             boosted_rounds: int = models.BOOSTED_ROUNDS) -> dict[str, models.Fitted]:
+             boosted_rounds: int = models.BOOSTED_ROUNDS, settings: dict[str, float] | None = None) -> dict[str, models.Fitted]:
     """Fit several named models concurrently (independent Spark jobs from driver threads)."""
     n = rows.count()
     with ThreadPoolExecutor(min(MAX_PARALLEL_FITS, len(names))) as pool:
-        fitted = list(pool.map(lambda name: models.fit(name, rows, n_features, n, boosted_rounds), names))
+        fitted = list(pool.map(lambda name: models.fit(name, rows, n_features, n, boosted_rounds, (settings or {}).get(name)), names))
     return dict(zip(names, fitted))
 
 
@@ -121,8 +121,11 @@ def model_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None,
 
 def train_models(c: Cohort, out: str, panel_name: str = DEFAULT_PANEL, test_size: float = 0.2,
                  seed: int = 42, names: tuple[str, ...] = models.MODEL_NAMES,
-                 boosted_rounds: int = models.BOOSTED_ROUNDS) -> tuple[DataFrame, dict]:
-    """The training job: split, fit, save and validate each named model; returns the metrics."""
+                 boosted_rounds: int = models.BOOSTED_ROUNDS, settings: dict[str, float] | None = None) -> tuple[DataFrame, dict]:
+    """The training job: split, fit, save and validate each named model; returns the metrics.
+
+    ``settings`` gives models another value of their tunable setting, such as the tuning job's best.
+    """
     for name in names:
         models.check_name(name)
     rows, probes = panel_rows(c, panel_name)
@@ -134,7 +137,7 @@ def train_models(c: Cohort, out: str, panel_name: str = DEFAULT_PANEL, test_size
     spark = c.spark
     spark.createDataFrame([(i + 1, p) for i, p in enumerate(probes)], "rank int, probe_id string") \
         .write.mode("overwrite").parquet(f"{out}/features")
-    fitted = fit_many(list(names), train, len(probes), boosted_rounds)
+    fitted = fit_many(list(names), train, len(probes), boosted_rounds, settings)
     metrics = []
     paths = {}
     for name, f in fitted.items():
