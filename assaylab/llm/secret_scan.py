@@ -3,7 +3,7 @@
 A worklist holds layers of text. Each layer is scanned, then searched for what can be
 unwrapped: percent and Unicode escapes, base64, and compressed data. What comes out is a new
 layer, until nothing new appears; a layer that was seen before at the same place is not taken
-again. Every layer knows which characters of the one above it stands for, so a finding at any
+again. Layers are taken depth first, one at a time, so memory holds only those around the present one. Every layer knows which characters of the one above it stands for, so a finding at any
 depth is reported where it lies in the original text.
 """
 
@@ -39,6 +39,12 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]++(?![_-])|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,})={0,2}")
+#: What may stand between encoded text and a path, a name or a key before it; base64 has the same characters.
+_SEPARATOR = re.compile(r"[+/_-]+")
+_NO_TEXT = re.compile(r"[\x01-\x08\x0e-\x1f\x7f\udc80-\udcff]")
+#: Decompressed bytes that are scanned at a time, and what two parts share where no line ends.
+PART_BYTES = 1 << 20
+OVERLAP_BYTES = 4096
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _PACKED = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), ((b"x\x01", b"x^", b"x\x9c", b"x\xda"), zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
            (b"\xfd7zXZ", lzma.LZMADecompressor))
@@ -64,7 +70,7 @@ class _Layer:
 
     def key(self) -> tuple:
         """Equal for layers with the same text from the same places."""
-        return self.text, tuple(self.stretches)
+        return len(self.text), hash(self.text), tuple(self.stretches)
 
     def place(self, start: int, end: int) -> tuple[int, int, bool]:
         """Where ``[start, end)`` lies in the original, and whether any of it was decoded."""
@@ -111,7 +117,8 @@ class _Layer:
             if parts := [(m.start(), m.end(), decode(m[0])) for m in pattern.finditer(self.text)]:
                 yield self.replaced(parts, name)
         for m in _BASE64.finditer(self.text):
-            for a, b in _blobs(m[0]) if "\n" in m[0] else [(0, len(m[0]))]:
+            whole = [(0, len(m[0]))]
+            for a, b in _blobs(m[0]) if "\n" in m[0] else whole + [(a, len(m[0])) for a in _later_starts(m[0])]:
                 for name, text in _unpacked(m[0][a:b]):
                     begin, finish, _ = self.place(m.start() + a, m.start() + b)
                     yield _Layer(text, [(0, begin, finish, True)], f"{self.name}>{name}" if self.name else name)
@@ -137,6 +144,31 @@ def _blobs(run: str) -> Iterator[tuple[int, int]]:
         first = upto
 
 
+def _later_starts(run: str) -> Iterator[int]:
+    """Where in a run encoded text or data may begin after a path, a name or a key.
+
+    It begins behind a separator. Starts that are a multiple of four apart decode alike, so the run
+    is decoded four times at most. Of alike starts, that one counts from which on all is text, and each
+    at which compressed data or UTF-16 begin.
+    """
+    starts: dict[int, list[int]] = {}
+    for m in _SEPARATOR.finditer(run):
+        for i in range(m.start() + 1, m.end() + 1):
+            if len(run) - i >= 16:
+                starts.setdefault(i % 4, []).append(i)
+    for shift, places in starts.items():
+        data = _decoded(run[shift:])
+        text = data.decode("utf-8", "surrogateescape")
+        last = max((m.end() for m in _NO_TEXT.finditer(text)), default=0)
+        clean = len(text[:last].encode("utf-8", "surrogateescape"))
+        if not clean and not shift:
+            continue  # the whole run is text
+        at = lambda i: (i - shift) // 4 * 3
+        first = next((i for i in places if at(i) >= clean), None)
+        wide = next((i for i in places if 0 in data[at(i) : at(i) + 2] or data[at(i) : at(i) + 2] in (b"\xff\xfe", b"\xfe\xff")), None)
+        yield from sorted({i for i in places if _unpacker(data[at(i) : at(i) + 6])} | {i for i in (first, wide) if i is not None})
+
+
 def _groups(run: str, lines: list[tuple[int, int]], first: int) -> Iterator[bytes]:
     """What each line from ``first`` on adds to the decoded bytes."""
     held = ""
@@ -243,8 +275,11 @@ def _readings(data: bytes, errors: str = "strict") -> Iterator[str]:
             pass
 
 
-def _inflated(unpack, data: bytes, step: int = 1 << 20) -> Iterator[bytes]:
-    """Decompressed data in parts that end at a line break, which no secret spans."""
+def _inflated(unpack, data: bytes, step: int = PART_BYTES) -> Iterator[bytes]:
+    """Decompressed data in parts that end at a line break, which no secret spans.
+
+    Without line breaks a part ends anywhere, and the next repeats its end: some dozen characters show a secret.
+    """
     held = b""
     try:
         while not unpack.eof:
@@ -256,6 +291,9 @@ def _inflated(unpack, data: bytes, step: int = 1 << 20) -> Iterator[bytes]:
             if (cut := held.rfind(b"\n")) >= step:
                 yield held[:cut]
                 held = held[cut:]
+            elif len(held) >= 4 * step:
+                yield held
+                held = held[-OVERLAP_BYTES:]
     except _BROKEN:
         pass
     if held:
@@ -268,17 +306,20 @@ def find_secrets(text: str) -> list[tuple[str, int, int, str]]:
     Ends are exclusive and count code points of ``text``.
     """
     found = {(kind, a, b): "" for kind, a, b in scan(text)}
-    work = [_Layer(text, [(0, 0, len(text), False)], "")] if text else []
-    seen = {layer.key() for layer in work}
+    top = _Layer(text, [(0, 0, len(text), False)], "")
+    work = [top.inner()] if text else []
+    seen = {top.key()}
     while work:
-        for layer in work.pop().inner():
-            if layer.text and layer.key() not in seen:
-                seen.add(layer.key())
-                work.append(layer)
-                for kind, a, b in scan(layer.text):
-                    begin, finish, decoded = layer.place(a, b)
-                    if decoded:
-                        found.setdefault((kind, begin, finish), layer.name)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.text and layer.key() not in seen:
+            seen.add(layer.key())
+            work.append(layer.inner())
+            for kind, a, b in scan(layer.text):
+                begin, finish, decoded = layer.place(a, b)
+                if decoded:
+                    found.setdefault((kind, begin, finish), layer.name)
     order = sorted(found.items(), key=lambda f: (f[0][1], KINDS.index(f[0][0]), f[0][2]))
     return [(*where, layer) for where, layer in order]
 

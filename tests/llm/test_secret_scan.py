@@ -106,6 +106,26 @@ def test_encoded_text_of_any_kind():
     assert s.find_secrets(words) == []
 
 
+def test_encoded_secrets_behind_a_path_or_name():
+    for data in (PLAIN.encode(), gzip.compress(PLAIN.encode()), f"パスワード {PLAIN}".encode(), PLAIN.encode("utf-16"), PLAIN.encode("utf-16-be")):
+        for encode in (base64.b64encode, base64.urlsafe_b64encode):
+            code = encode(data).decode()
+            for before in ("https://example.com/reset/", "/v1/", "key_", "auth-", "a/b-c_d/", "one/path/of/some/length/", "x--", "/" * 5):
+                text = f"see {before}{code} there"
+                found = s.find_secrets(text)
+                assert {k for k, *_ in found} >= {"assign", "access"}, (text, found)
+                kept = "" if b"\0" in data else before[:-4]  # UTF-16 can also be read from an earlier start
+                assert s.masked(text).startswith(f"see {kept}") and s.masked(text).endswith("[SECRET] there"), (text, s.masked(text))
+
+
+def test_data_that_grow_when_unpacked_are_scanned_in_parts(monkeypatch):
+    large = gzip.compress(b"0" * 60_000_000 + b" " + PLAIN.encode() + b" " + b"1" * 5_000_000)
+    monkeypatch.setattr(s, "scan", lambda text, scan=s.scan: sizes.append(len(text)) or scan(text))
+    sizes = []
+    assert s.masked(f"a {base64.b64encode(large).decode()} b") == "a [SECRET] b"
+    assert max(sizes) < 6 * s.PART_BYTES and len(sizes) < 20  # equal parts are scanned once
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, f"a {PLAIN} b", 9, "x"), (2, None, None, "y"), (3, "clean", 5, "z")], "doc_id long, text string, n_chars long, secrets string")
     got = s.without_secrets(docs)
