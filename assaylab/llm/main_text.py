@@ -39,25 +39,43 @@ _AROUND = frozenset(
     "notices alert popup modal overlay newsletter subscribe subscription signup login sidebar aside nav navigation navbar menu "
     "breadcrumb breadcrumbs header masthead footer share sharing social related recommended pagination pager toolbar widget "
     "disclaimer complementary contentinfo search".split())
-_ARTICLE = frozenset("article post content entry main body story text page".split())
+#: Names of reader comments. They count as wholes: "commentary" or "responding" name a subject.
+_COMMENTS = frozenset(
+    "comment comments comment-list comments-list commentlist comment-body comment-content comment-form comment-respond comment-section "
+    "comments-section comment-thread comments-area comments-wrapper reader-comments user-comments disqus disqus_thread disqus-thread respond".split())
+#: What follows these words in a name describes the element or its subject, not what it is.
+_DESCRIBES = frozenset("has with no without is category tag topic type format status".split())
+_OWN_HEAD = re.compile(r"(article|entry|post|story)[^a-z]+(header|masthead)")
 
 
-def _is_around(tag: str, attributes: str) -> bool:
+def _surrounds(name: str) -> bool:
+    """Whether a class name, id or role is one of what surrounds an article."""
+    if _OWN_HEAD.fullmatch(name):
+        return False
+    for word in re.split(r"[^a-z]+", name):
+        if word in _DESCRIBES:
+            return False
+        if word in _AROUND:
+            return True
+    return False
+
+
+def _is_around(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is left out for certain, and whether its names say that it surrounds the article."""
     if tag in _LEFT_OUT:
-        return True
+        return True, False
     if tag in ("html", "body") or "=" not in attributes:
-        return False
-    words = set(re.split(r"[^a-z]+", " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()))
-    if any(w.startswith(("comment", "disqus", "respond")) for w in words):
-        return True
-    return tag != "article" and bool(words & _AROUND) and not words & _ARTICLE
+        return False, False
+    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower().split()
+    return not _COMMENTS.isdisjoint(names), tag not in ("article", "main") and any(map(_surrounds, names))
 
 
 class _Tree:
     """Elements as parallel lists, and the blocks of text in page order."""
 
     def __init__(self, html: str):
-        self.parent, self.tag, self.around = [-1], ["html"], [False]
+        self.parent, self.tag, self.around, self.named, self._block = [-1], ["html"], [False], [False], [0]
+        self._count = {"html": 1}  # open elements by tag
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters of it in links
         self._open = [0]
         self._text: list[str] = []
@@ -84,12 +102,9 @@ class _Tree:
             text = " ".join(unescape("".join(self._text)).split())
             if text and not self.around[self._open[-1]]:
                 linked = len(" ".join(unescape("".join(self._linked)).split()))
-                self.blocks.append((self._block_element(), text, linked))
+                self.blocks.append((self._block[self._open[-1]], text, linked))
             self._text, self._linked = [], []
 
-    def _block_element(self) -> int:
-        return next(e for e in reversed(self._open) if self.tag[e] in _BLOCKS)
-
     def _begin(self, tag: str, attributes: str):
         if tag == "br":
             self._add(" ")
@@ -102,8 +117,12 @@ class _Tree:
             return
         self.parent.append(self._open[-1])
         self.tag.append(tag)
-        self.around.append(self.around[self._open[-1]] or _is_around(tag, attributes))
+        around, named = _is_around(tag, attributes)
+        self.around.append(self.around[self._open[-1]] or around)
+        self.named.append(named)
+        self._block.append(len(self.tag) - 1 if tag in _BLOCKS else self._block[self._open[-1]])
         self._open.append(len(self.tag) - 1)
+        self._count[tag] = self._count.get(tag, 0) + 1
         self._links += tag == "a"
 
     def _end(self, tag: str, _):
@@ -113,35 +132,81 @@ class _Tree:
 
     def _pop_to(self, tags, stop):
         """Close the innermost open element named in ``tags``, unless one of ``stop`` is inside which it lies."""
+        if not any(map(self._count.get, tags)):
+            return
         for k in range(len(self._open) - 1, 0, -1):
             tag = self.tag[self._open[k]]
             if tag in tags:
-                self._links -= sum(self.tag[e] == "a" for e in self._open[k:])
+                for e in self._open[k:]:
+                    self._count[self.tag[e]] -= 1
+                    self._links -= self.tag[e] == "a"
                 del self._open[k:]
                 return
             if tag in stop:
                 return
 
 
+    def inherited(self, value, own) -> list:
+        """For each element ``own(e)``, or where that is None what its parent has; ``value`` for the root's parent."""
+        out: list = []
+        for e, parent in enumerate(self.parent):
+            mine = own(e)
+            out.append(mine if mine is not None else out[parent] if parent >= 0 else value)
+        return out
+
+
+def container_scores(tree: _Tree, blocks: list[tuple[int, str, int]]) -> tuple[dict[int, float], list[int]]:
+    """Score of every container that holds text, and the characters of text in each element.
+
+    A block's points go to its container in full and to each further one by half. Elements are
+    numbered from the root down, so one pass from the last to the first adds up each element's share.
+    """
+    points, length, linked = ([0] * len(tree.tag) for _ in range(3))
+    for element, text, in_links in blocks:
+        points[element] += 1 + text.count(",") + len(text) / 100
+        length[element] += len(text)
+        linked[element] += in_links
+    for e in range(len(tree.tag) - 1, 0, -1):
+        parent = tree.parent[e]
+        points[parent] += points[e] / 2 if tree.tag[e] in _CONTAINERS else points[e]
+        length[parent] += length[e]
+        linked[parent] += linked[e]
+    return {e: points[e] * (1 - linked[e] / n) for e, n in enumerate(length) if n and tree.tag[e] in _CONTAINERS}, length
+
+
+def _unnamed(tree: _Tree) -> list[tuple[int, str, int]]:
+    """Blocks outside of what is named as surroundings.
+
+    A name doesn't count on an element around the article itself: one that holds a main element, an article or a
+    top heading, and text that outweighs all the rest of the page.
+    """
+    named = tree.inherited(False, lambda e: True if tree.named[e] else None)
+    clear = [b for b in tree.blocks if not named[b[0]]]
+    if len(clear) == len(tree.blocks):
+        return clear
+    score, _ = container_scores(tree, tree.blocks)
+    best = max(score, key=lambda e: (score[e], -e))
+    rest = max(container_scores(tree, clear)[0].values(), default=0)
+    heads = [0] * len(tree.tag)
+    for e in range(len(tree.tag) - 1, 0, -1):
+        heads[e] += tree.tag[e] in ("article", "main", "h1")
+        heads[tree.parent[e]] += heads[e]
+    if named[best] and score[best] > 2 * rest:
+        e = best
+        while e > 0:
+            tree.named[e] = tree.named[e] and bool(rest) and not heads[e]
+            e = tree.parent[e]
+        named = tree.inherited(False, lambda e: True if tree.named[e] else None)
+    return [b for b in tree.blocks if not named[b[0]]]
+
+
 def main_text(html: str) -> str:
     """Blocks of the main text, joined by two line breaks; empty if the page has none."""
     tree = _Tree(html)
-    if not tree.blocks:
+    blocks = _unnamed(tree)
+    if not blocks:
         return ""
-    points: dict[int, float] = {}
-    length: dict[int, int] = {}
-    linked: dict[int, int] = {}
-    for element, text, in_links in tree.blocks:
-        gain = 1 + text.count(",") + len(text) / 100
-        share, e = 1.0, element
-        while e >= 0:
-            if tree.tag[e] in _CONTAINERS:
-                points[e] = points.get(e, 0) + gain * share
-                length[e] = length.get(e, 0) + len(text)
-                linked[e] = linked.get(e, 0) + in_links
-                share /= 2
-            e = tree.parent[e]
-    score = {e: p * (1 - linked[e] / length[e]) for e, p in points.items()}
+    score, length = container_scores(tree, blocks)
     best = max(score, key=lambda e: (score[e], -e))
     e = best
     while e > 0:  # an article is one text, however it is divided
@@ -149,36 +214,32 @@ def main_text(html: str) -> str:
         if tree.tag[e] in ("article", "main"):
             best = e
     if tree.tag[best] not in ("article", "main"):
-        return _with_siblings(tree, best, length)
+        return _with_siblings(tree, blocks, best, length)
     around = tree.parent[best]
     good = {best} | {e for e, s in score.items() if tree.parent[e] == around and s >= score[best] / 5}
+    inside = tree.inherited(False, lambda e: True if e in good else None)
 
     def belongs(element: int, text: str, in_links: int) -> bool:
         if element == around or tree.parent[element] == around and element not in score:
             return tree.tag[element] in ("h1", "h2") or len(text) > 80 and in_links < len(text) / 4
-        while element >= 0:
-            if element in good:
-                return True
-            element = tree.parent[element]
-        return False
+        return inside[element]
 
-    return "\n\n".join(text for element, text, in_links in tree.blocks if belongs(element, text, in_links))
+    return "\n\n".join(text for element, text, in_links in blocks if belongs(element, text, in_links))
 
 
-def _with_siblings(tree: _Tree, best: int, length: dict[int, int]) -> str:
+def _with_siblings(tree: _Tree, blocks: list[tuple[int, str, int]], best: int, length: list[int]) -> str:
     """Text of ``best`` and of all that stands beside it, of whatever size and element, but for what is mostly links."""
     around, size = tree.parent[best], length[best]
-    while around > 0 and length.get(around, size) == size:  # it holds nothing else
+    while around > 0 and length[around] == size:  # it holds nothing else
         best, around = around, tree.parent[around]
+    part_of = tree.inherited(None, lambda e: e if tree.parent[e] == around else None)
     parts: dict[int, list[tuple[str, int]]] = {}
-    for k, (element, text, in_links) in enumerate(tree.blocks):
-        part = -1 - k  # text that stands in no element of its own
-        while element >= 0 and element != around:
-            part, element = element, tree.parent[element]
-        if element == around:
+    for k, (element, text, in_links) in enumerate(blocks):
+        part = -1 - k if element == around else part_of[element]  # text that stands in no element of its own
+        if part is not None:
             parts.setdefault(part, []).append((text, in_links))
-    return "\n\n".join(text for part, blocks in parts.items() for text, _ in blocks
-                       if part == best or 2 * sum(n for _, n in blocks) <= sum(len(t) for t, _ in blocks))
+    return "\n\n".join(text for part, found in parts.items() for text, _ in found
+                       if part == best or 2 * sum(n for _, n in found) <= sum(len(t) for t, _ in found))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
