@@ -4,7 +4,7 @@ What matters for packing is how many pieces there are of each length, and that t
 longer than a sequence, whatever the corpus holds. The plan is therefore made on counts:
 for each length the gap it leaves is looked up among single lengths, sums of two and sums of
 three, and the combination that fills it exactly is used as often as all its members last.
-What finds no exact complement goes best-fit into the smallest gap that takes it. Spark then
+Everything else goes best-fit into the smallest gap that takes it. Spark then
 numbers the pieces of each length and reads their places off the plan.
 """
 
@@ -26,6 +26,8 @@ from .tables import read, saved
 SEQUENCE_TOKENS = 1024
 #: Put behind every document.
 END_ID = 2
+#: A text with this string has this id in its place.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 #: How the vocabulary's byte-level BPE splits a text before it merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _HELD_WORDS = 300_000
@@ -52,6 +54,10 @@ class _Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        """Token ids of a whole text, packed."""
+        return np.array([END_OF_TEXT_ID], "<u4").tobytes().join(map(self._plain, text.split(END_OF_TEXT)))
+
+    def _plain(self, text: str) -> bytes:
         """A text may be cut before a space that a word follows: no token spans that border."""
         first, *rest = text.split(" ")
         if all(rest) and not any(map(str.isspace, (w[0] for w in rest))):
@@ -92,22 +98,33 @@ def _batch(rows) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PIECE)], schema=_PIECE)
 
 
+#: Shares of the exact complements that are tried, from all of them down.
+HELD_BACK_STEPS = 32
+
 Plan = list[tuple[tuple[int, ...], int]]
 
 
 def plan_sequences(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> Plan:
     """``(lengths, times)``: fill sequences of ``size`` with ``counts[length]`` pieces of each length.
 
-    Exact complements come first, from the longest length down, then best fit. Where long pieces
-    abound, complements can use up short ones too early; best fit alone is then taken if it
-    needs fewer sequences.
+    Exact complements are found from the longest length down, and those of few and long pieces are used first.
+    The last of them would use up short pieces that fill what best fit leaves open. So many are
+    held back as give the fewest sequences in all; among equal plans, the one with more exact complements counts.
     """
     have = np.zeros(size + 1, np.int64)
     for length, n in counts.items():
         have[length] = n
-    plain = _best_fit(have.copy(), size)
-    exact = _exact_complements(have, size)
-    return min(exact + _best_fit(have, size), plain, key=lambda plan: sum(times for _, times in plan))
+    exact = sorted(_exact_complements(have.copy(), size), key=lambda found: (len(found[0]), -min(found[0])))
+    sequences = lambda plan: sum(times for _, times in plan)
+    best: Plan | None = None
+    for upto in sorted({len(exact) * k // HELD_BACK_STEPS for k in range(1, HELD_BACK_STEPS + 1)}, reverse=True):
+        left = have.copy()
+        for lengths, times in exact[:upto]:
+            np.subtract.at(left, list(lengths), times)
+        plan = exact[:upto] + _best_fit(left, size)
+        if best is None or sequences(plan) < sequences(best):
+            best = plan
+    return best or []
 
 
 def _exact_complements(have: np.ndarray, size: int) -> Plan:

@@ -11,14 +11,12 @@ from tokenizers import Tokenizer
 from assaylab.llm import packing
 
 TEXTS = ["", " ", "  two  spaces", "Plain words, here.", "tail ", "\n\n lines\n and\ttabs \n", "é ü ñ 你好  x   y", "it's I'll 12 345!?",
-         "<|endoftext|> is text", "a\r\nb", " lead", "x" * 3000, "ha " * 5000, "​ zero \x0b vt \x1c fs"]
+         "<|endoftext|> is one token", "a <|endoftext|> b<|endoftext|><|endoftext|>", "<|endoftext |>", "a\r\nb", " lead", "x" * 3000, "ha " * 5000, "​ zero \x0b vt \x1c fs"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_encoder_equals_tokenizer(tokenizer):
@@ -70,6 +68,20 @@ def test_plan_uses_every_piece_and_few_sequences():
         assert sum(t for _, t in plan) <= least * 1.003 + 1
 
 
+def test_exact_complements_carry_the_plan():
+    """Many long pieces and few short ones: the plan needs no more than best fit, and fills most sequences by exact sums."""
+    rng = random.Random(7)
+    for n in (300, 1500, 15000):
+        have = np.zeros(1025, np.int64)
+        for _ in range(n):
+            have[rng.choice((rng.randrange(560, 1025), 1024, int(rng.paretovariate(0.7)) % 400 + 20))] += 1
+        plan = packing.plan_sequences({k: int(v) for k, v in enumerate(have) if v})
+        total = sum(t for _, t in plan)
+        assert total <= sum(t for _, t in packing._best_fit(have.copy(), 1024))
+        exact = packing._exact_complements(have.copy(), 1024)
+        assert sum(t for lengths, t in plan if (lengths, t) in exact) > total / 3
+
+
 def test_job_and_empty_table(spark, tmp_path):
     spark.createDataFrame([(1, "x"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r.doc_id: r for r in packing.packed_sequences(spark, str(tmp_path)).collect()}
