@@ -1,7 +1,8 @@
 """Shuffle a corpus into training shards with a two-pass external shuffle.
 
 The first pass scatters records into buckets that fit in memory, by a seeded hash. The second
-permutes each bucket with Fisher-Yates (Spark's ``shuffle``). The buckets in a row are then a
+permutes each bucket with Fisher-Yates (Spark's ``shuffle``). The permutations are drawn on row
+numbers, in a table that seed and buckets alone decide, so the same files and seed give the same order on any cluster. The buckets in a row are then a
 random order of the whole corpus, which is cut into shards of equal length.
 """
 
@@ -15,6 +16,8 @@ from .tables import read, saved
 N_SHARDS = 40
 #: Bytes of text that one task permutes in memory.
 BUCKET_BYTES = 16 << 20
+#: Permutations that one task draws.
+DRAWN_BUCKETS = 100
 #: Buckets whose offsets (24 bytes each) are sent to every task; with more, the join shuffles.
 BROADCAST_BUCKETS = 1_000_000
 
@@ -27,16 +30,24 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 1
     shards, some stay empty.
 
     A row's bucket depends on its place in the input, not on its values, so nulls and repeated
-    rows spread like others. The permuted records are stored before they are counted, so a
-    repeated task can't move a row.
+    rows spread like others. The input must list its rows in a fixed order, as files do.
+    The permuted records are stored before they are counted. An empty table gives no rows.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) + 16
     total = docs.agg(F.sum(size).alias("bytes")).first()["bytes"] or 0
     n_buckets = max(1, -(-total // bucket_bytes))
     record = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("record")
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(n_buckets)).alias("bucket")
-    permuted = docs.select(record, bucket).groupBy("bucket").agg(F.shuffle(F.collect_list("record"), F.lit(seed)).alias("records"))
+    rows = docs.select(record, F.monotonically_increasing_id().alias("row"))
+    scattered = rows.select(F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(n_buckets)).alias("bucket"), F.struct("row", "record").alias("held"))
+    in_order = lambda a, b: F.when(a["row"] < b["row"], -1).otherwise(1)
+    buckets = scattered.groupBy("bucket").agg(F.array_sort(F.collect_list("held"), in_order).alias("held"))
+    largest = scattered.groupBy("bucket").count().agg(F.max("count")).first()[0] or 1
+    drawn = spark.range(0, n_buckets, 1, -(-n_buckets // DRAWN_BUCKETS)).select(
+        F.col("id").alias("bucket"), F.shuffle(F.sequence(F.lit(1), F.lit(largest)), F.lit(seed)).alias("order"))
+    # what is left of a random order is one as well; no bucket holds more than the largest, unless the input changed meanwhile
+    order = F.concat(F.filter("order", lambda i: i <= F.size("held")), F.filter(F.sequence(F.lit(1), F.size("held")), lambda i: i > largest))
+    permuted = buckets.join(drawn, "bucket").select("bucket", F.transform(order, lambda i: F.get("held", i - 1)["record"]).alias("records"))
     placed = saved(permuted.select("bucket", F.posexplode("records").alias("at", "record")), "shuffled-records")
 
     counts = placed.groupBy("bucket").agg(F.count("*").alias("n"))
@@ -52,9 +63,12 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 1
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the records to ``path`` with a folder for each shard, its files in the order of the slots."""
+    """Write ``slot`` and ``record`` to ``path`` with a folder for each shard, its files in the order of the slots.
+
+    Records stay structs, so their columns may have any names. Without rows no shard has a folder.
+    """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.select("shard", "slot", "record.*").write.partitionBy("shard").parquet(path)
+    ordered.select("shard", "slot", "record").write.partitionBy("shard").parquet(path)
 
 
 def shard_assignment(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,8 @@ import re
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from assaylab.llm import quality, sharding, urls
 
 
@@ -89,6 +91,22 @@ def test_shards_are_even_and_shuffled(spark, tmp_path):
     assert sharding.shuffle_into_shards(df.limit(0)).collect() == []
 
 
+def test_the_seed_fixes_the_order_of_shards(spark, tmp_path):
+    spark.range(5000).selectExpr("id AS doc_id", "repeat('x', int(id % 50)) AS text", "map(1, id) AS shard").repartition(4).write.parquet(f"{tmp_path}/d")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def order(partitions, seed):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = sharding.shuffle_into_shards(spark.read.parquet(f"{tmp_path}/d"), seed=seed, bucket_bytes=20_000)
+        return [r.id for r in rows.select("shard", "slot", F.col("record.doc_id").alias("id")).orderBy("shard", "slot").collect()]
+
+    try:
+        first = order(8, 1)
+        assert first == order(5, 1) and first != order(8, 2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_shard_job(spark, tmp_path):
     spark.createDataFrame([(1, "é"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: (r["size"], r.text_crc32, r.law) for r in sharding.shard_assignment(spark, str(tmp_path)).collect()}
