@@ -39,16 +39,16 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 1
     n_buckets = max(1, -(-total // bucket_bytes))
     record = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("record")
     rows = docs.select(record, F.monotonically_increasing_id().alias("row"))
-    scattered = rows.select(F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(n_buckets)).alias("bucket"), F.struct("row", "record").alias("held"))
-    in_order = lambda a, b: F.when(a["row"] < b["row"], -1).otherwise(1)
-    buckets = scattered.groupBy("bucket").agg(F.array_sort(F.collect_list("held"), in_order).alias("held"))
+    scattered = rows.select(F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(n_buckets)).alias("bucket"), "row", "record")
+    buckets = scattered.repartition("bucket").sortWithinPartitions("bucket", "row").groupBy("bucket").agg(F.collect_list("record").alias("held"))
     largest = scattered.groupBy("bucket").count().agg(F.max("count")).first()[0] or 1
     drawn = spark.range(0, n_buckets, 1, -(-n_buckets // DRAWN_BUCKETS)).select(
         F.col("id").alias("bucket"), F.shuffle(F.sequence(F.lit(1), F.lit(largest)), F.lit(seed)).alias("order"))
     # what is left of a random order is one as well; no bucket holds more than the largest, unless the input changed meanwhile
     order = F.concat(F.filter("order", lambda i: i <= F.size("held")), F.filter(F.sequence(F.lit(1), F.size("held")), lambda i: i > largest))
-    permuted = buckets.join(drawn, "bucket").select("bucket", F.transform(order, lambda i: F.get("held", i - 1)["record"]).alias("records"))
-    placed = saved(permuted.select("bucket", F.posexplode("records").alias("at", "record")), "shuffled-records")
+    permuted = buckets.join(drawn, "bucket").select("bucket", F.transform(order, lambda i: F.get("held", i - 1)).alias("records"))
+    # no bucket is empty; "outer" only keeps the planner from permuting twice to find that out
+    placed = saved(permuted.select("bucket", F.posexplode_outer("records").alias("at", "record")), "shuffled-records")
 
     counts = placed.groupBy("bucket").agg(F.count("*").alias("n"))
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
