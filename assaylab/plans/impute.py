@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import neighbors, splits
-from ..session import bounded_broadcast, new_run_dir
+from ..operators import neighbors, patients, quantiles, splits
+from ..session import bounded_broadcast, cut_lineage, new_run_dir
 from ..sources.sinks import write_parquet
 from .cohort import Cohort
 from .prepare import scaler_statistics
@@ -144,3 +144,11 @@ def prepared_table_roundtrip(spark: SparkSession, root: str, out_dir: str | None
     paths = write_prepared(c, out_dir or new_run_dir(spark, "prepared"))
     return read_prepared(spark, paths).select("sample_id", "probe_id", "z", "y", "y_aug_015", "y_aug_025")
 
+
+def patient_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Kept samples grouped by patient: repeat biopsies are found by their expression, on the log scale."""
+    c = Cohort.read(spark, root)
+    values = quantiles.log_values(c.clean_values).join(c.kept_ids, "sample_id", "left_semi")
+    averaged = values.groupBy("sample_id", "probe_id").agg(F.avg("value").alias("value"))
+    packed = cut_lineage(neighbors.pack_samples(averaged, c.catalogue))
+    return patients.patient_groups(c.kept.select("sample_id", "y"), patients.links(packed, c.n_probes))

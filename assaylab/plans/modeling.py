@@ -6,8 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ..operators import evaluate, models, scaling, splits
+from ..operators import evaluate, models, scaling, shapley, splits
 from ..session import bounded_broadcast, cut_lineage, new_run_dir
 from ..sources.sinks import write_json, write_parquet
 from . import results
@@ -174,8 +175,8 @@ def train_run(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
     return trained(spark, root)[0]
 
 
-def score_batch(spark: SparkSession, c: Cohort, artefacts: dict) -> DataFrame:
-    """Score every sample with metadata and all listed probes, using saved statistics and models."""
+def scoring_rows(spark: SparkSession, c: Cohort, artefacts: dict) -> tuple[DataFrame, list[str]]:
+    """Every sample with metadata and all of the saved features, scaled by the saved statistics, and the features."""
     probes = [r["probe_id"] for r in sorted(spark.read.parquet(artefacts["features"]).collect(),
                                             key=lambda r: r["rank"])]
     stats = spark.read.parquet(artefacts["scaler"])
@@ -186,7 +187,12 @@ def score_batch(spark: SparkSession, c: Cohort, artefacts: dict) -> DataFrame:
         "sample_id", "probe_id",
         F.when(F.col("std_pop") == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("mean")) / F.col("std_pop")).alias("z"))
     meta = c.tables.sample_meta.select("sample_id", F.lit(None).cast("int").alias("y"))
-    rows = models.panel_matrix(z, meta, probes, require_label=False)
+    return models.panel_matrix(z, meta, probes, require_label=False), probes
+
+
+def score_batch(spark: SparkSession, c: Cohort, artefacts: dict) -> DataFrame:
+    """Score every sample with metadata and all listed probes, using saved statistics and models."""
+    rows, _ = scoring_rows(spark, c, artefacts)
     outs = []
     for name, path in artefacts["models"].items():
         f = models.load(spark, name, path)
@@ -209,3 +215,27 @@ def score_run(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
     return spark.read.json(f"{out}/predictions",
                            schema="sample_id long, y_pred int, y_pred_prob double, confidence double, model string") \
         .select("sample_id", "model", "y_pred", "y_pred_prob", "confidence")
+
+
+def explained(c: Cohort, artefacts: dict) -> DataFrame:
+    """Each saved model's prediction for every sample, shared out among its features."""
+    rows, probes = scoring_rows(c.spark, c, artefacts)
+    rows = cut_lineage(rows)
+    subsets = shapley.subset_rows(rows, len(probes))
+    shares = None
+    for name, path in artefacts["models"].items():
+        scored = models.load(c.spark, name, path).score(subsets)
+        one = shapley.contributions(scored, len(probes)).withColumn("model", F.lit(name))
+        shares = one if shares is None else shares.union(one)
+    features = F.arrays_zip(F.array(*map(F.lit, probes)).alias("probe_id"), F.col("x").alias("z"), F.col("contributions").alias("moved"))
+    long = rows.join(shares, "sample_id").select("sample_id", "model", "base", F.explode(features).alias("f")).select(
+        "sample_id", "model", "f.probe_id", "f.z", "base", F.when(F.col("f.z") == 0, 0.0).otherwise(F.col("f.moved")).alias("contribution"))
+    genes = c.tables.probes.where(F.col("probe_id").isin(probes)).groupBy("probe_id").agg(F.min("gene_symbol").alias("gene_symbol"))
+    order = Window.partitionBy("sample_id", "model").orderBy(F.abs("contribution").desc(), "probe_id")
+    return long.join(F.broadcast(genes), "probe_id", "left").select(
+        "sample_id", "model", "probe_id", "gene_symbol", "z", "base", "contribution", F.row_number().over(order).alias("rank"))
+
+
+def explain_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Which genes drive each sample's predicted response, for every model saved by the training job."""
+    return explained(Cohort.read(spark, root), trained(spark, root)[1])

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import chips, drift, ingest, metadata, replicates
-from ..session import new_run_dir
+from ..operators import chips, drift, ingest, metadata, quantiles, replicates
+from ..session import cut_lineage, new_run_dir
 from ..sources.sinks import write_and_read, write_parquet
 from .cohort import DEFAULT_PANEL, Cohort
 
@@ -43,6 +43,16 @@ def chip_corrected_values(spark: SparkSession, root: str, out_dir: str | None =
     return write_and_read(chips.remove_chip_effects(Cohort.read(spark, root).clean_values), f"{out}/measurements_corrected")
 
 
+def quantile_normalized_values(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clean values on the log scale, with every array brought to the same distribution; written and read back."""
+    c = Cohort.read(spark, root)
+    placed = quantiles.placed_values(quantiles.log_values(c.clean_values)).persist()
+    curve = cut_lineage(quantiles.reference_curve(placed, c.n_probes))
+    written = write_and_read(quantiles.on_curve(placed, curve, c.n_probes), f"{out_dir or new_run_dir(spark, 'quantiles')}/measurements_normalized")
+    placed.unpersist()
+    return written
+
+
 def measurement_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Measurement rows rejected on ingest, each once, with the reason."""
     c = Cohort.read(spark, root)

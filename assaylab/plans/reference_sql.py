@@ -556,3 +556,107 @@ SELECT sample_id,
              ELSE rem + (r - rem * (q + 1)) // q END + 1)::INTEGER AS fold
 FROM p
 """
+
+QUANTILE_NORMALIZED_VALUES_SQL = COHORT_STAGES + """
+, arr AS (
+  SELECT sample_id, run_id, probe_id, CASE WHEN value > 16 THEN log2(value) ELSE value END AS value
+  FROM clean WHERE isfinite(value)
+),
+size AS (SELECT count(*) - 1 AS steps FROM cat),
+sorted AS (SELECT sample_id, run_id, list(value ORDER BY value) AS v, count(*) AS n FROM arr GROUP BY sample_id, run_id),
+spots AS (
+  SELECT v, point, point * (n - 1) // steps AS i, (point * (n - 1) % steps) / steps AS share
+  FROM sorted, size, range(steps + 1) AS r(point) WHERE n > 1
+),
+curve AS (
+  SELECT list(mean ORDER BY point) AS c
+  FROM (SELECT point, avg(v[i + 1] + share * (coalesce(v[i + 2], v[i + 1]) - v[i + 1])) AS mean FROM spots GROUP BY point)
+),
+placed AS (
+  SELECT *, count(*) OVER (PARTITION BY sample_id, run_id) AS n,
+         rank() OVER (PARTITION BY sample_id, run_id ORDER BY value) - 1
+         + (count(*) OVER (PARTITION BY sample_id, run_id, value) - 1) / 2 AS below
+  FROM arr
+),
+along AS (SELECT *, CASE WHEN n > 1 THEN below * steps / (n - 1) END AS t FROM placed, size)
+SELECT sample_id, run_id, probe_id, value,
+       c[floor(t)::INT + 1] + (t - floor(t)) * (coalesce(c[floor(t)::INT + 2], c[floor(t)::INT + 1]) - c[floor(t)::INT + 1]) AS normalized
+FROM along, curve
+"""
+
+PATIENT_GROUPS_SQL = COHORT_STAGES.replace("WITH", "WITH RECURSIVE", 1) + """
+, val AS (
+  SELECT sample_id, probe_id, avg(CASE WHEN value > 16 THEN log2(value) ELSE value END) AS value
+  FROM clean WHERE isfinite(value) AND sample_id IN (SELECT sample_id FROM kept) GROUP BY sample_id, probe_id
+),
+near AS (
+  SELECT a.sample_id AS a, b.sample_id AS b FROM val a JOIN val b USING (probe_id)
+  GROUP BY a.sample_id, b.sample_id HAVING avg((a.value - b.value) ** 2) <= 0.25
+),
+reach AS (
+  SELECT sample_id AS a, sample_id AS b FROM kept
+  UNION SELECT reach.a, near.b FROM reach JOIN near ON reach.b = near.a
+),
+grouped AS (SELECT a AS sample_id, min(b) AS patient_group FROM reach GROUP BY a)
+SELECT g.sample_id, patient_group, count(*) OVER (PARTITION BY patient_group) AS n_samples,
+       coalesce(min(y) OVER (PARTITION BY patient_group) < max(y) OVER (PARTITION BY patient_group), false) AS label_conflict
+FROM grouped g JOIN kept USING (sample_id)
+"""
+
+# The p-value has no SQL; it follows from the F score and the counts.
+ARM_DIFFERENCES_SQL = COHORT_STAGES + """
+, arm AS (
+  SELECT probe_id, treatment_arm, count(*) FILTER (y = 1) AS n1, count(*) FILTER (y = 0) AS n0,
+         avg(x) FILTER (y = 1) - avg(x) FILTER (y = 0) AS difference,
+         var_pop(x) FILTER (y = 1) * n1 + var_pop(x) FILTER (y = 0) * n0 AS within
+  FROM lab JOIN sample_meta USING (sample_id) WHERE treatment_arm IS NOT NULL
+  GROUP BY probe_id, treatment_arm HAVING n1 > 0 AND n0 > 0
+),
+probe AS (
+  SELECT probe_id, count(*) AS k, sum(n1 + n0) AS n, sum(within) AS w,
+         sum(n1 * n0 / (n1 + n0) * difference) / sum(n1 * n0 / (n1 + n0)) AS d
+  FROM arm GROUP BY probe_id
+),
+spread AS (
+  SELECT probe_id, sum(n1 * n0 / (n1 + n0) * (difference - d) ** 2) AS s FROM arm JOIN probe USING (probe_id) GROUP BY probe_id
+)
+SELECT probe_id, treatment_arm, n1, n0, difference,
+       CASE WHEN k > 1 AND n > 2 * k AND w > 0 THEN (s / (k - 1)) / (w / (n - 2 * k)) END AS f_score
+FROM arm JOIN probe USING (probe_id) JOIN spread USING (probe_id)
+"""
+
+CLINICAL_RESPONSE_SQL = """
+WITH now AS (""" + UPSERT_LABELS_SQL + """),
+visit AS (
+  SELECT m.sample_id, m.das28 AS baseline, u.das28 AS latest
+  FROM sample_meta m JOIN label_updates u ON u.sample_id = m.sample_id AND u.assessed_at > m.collected_at
+  WHERE m.das28 <> -9 AND NOT isnan(m.das28) AND u.das28 <> -9 AND NOT isnan(u.das28)
+  QUALIFY row_number() OVER (PARTITION BY m.sample_id ORDER BY u.assessed_at DESC, u.received_at DESC, u.update_id DESC) = 1
+),
+judged AS (
+  SELECT *, round(baseline - latest, 2) AS change,
+         CASE WHEN change > 1.2 AND latest <= 3.2 THEN 'good'
+              WHEN change > 1.2 OR (change > 0.6 AND latest <= 5.1) THEN 'moderate' ELSE 'none' END AS category
+  FROM visit
+)
+SELECT j.*, (category <> 'none')::INT AS y_clinical, now.y, y_clinical = now.y AS agrees
+FROM judged j LEFT JOIN now USING (sample_id)
+"""
+
+# Labels come from the label table's own SQL, over views of the rows known by the moment.
+COHORT_AS_OF_SQL = """
+WITH now AS (""" + UPSERT_LABELS_SQL + """),
+known AS (""" + UPSERT_LABELS_SQL.replace("sample_meta", "(SELECT * FROM sample_meta WHERE collected_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00')").replace(
+    "label_updates", "(SELECT * FROM label_updates WHERE received_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00')") + """),
+val AS (
+  SELECT sample_id, count(DISTINCT probe_id) AS n_values FROM measurements
+  WHERE loaded_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND value IS NOT NULL AND NOT isnan(value)
+    AND probe_id IN (SELECT probe_id FROM probes)
+  GROUP BY sample_id
+),
+joined AS (SELECT known.*, n_values FROM known JOIN val USING (sample_id)),
+rule AS (SELECT count(*) FILTER (y IS NULL AND das IS NULL) * 100 < 15 * count(*) AS removes FROM joined)
+SELECT sample_id, joined.y, joined.das, n_values, now.y AS y_now
+FROM joined JOIN now USING (sample_id), rule
+WHERE NOT (removes AND joined.y IS NULL AND joined.das IS NULL)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import coexpression, evaluate, explore, outliers, screening, significance
+from ..operators import arms, coexpression, evaluate, explore, outliers, screening, significance
 from ..session import bounded_broadcast, cut_lineage
 from .cohort import DEFAULT_PANEL, DEFAULT_SIGNATURE_PANEL, Cohort
 
@@ -37,6 +37,13 @@ def response_significance(spark: SparkSession, root: str) -> DataFrame:
     return significance.adjust_for_tests(cut_lineage(scores.withColumn("p_value", p)), "probe_id")
 
 
+def arm_specific_markers(spark: SparkSession, root: str) -> DataFrame:
+    """Every probe's link with response in each treatment arm, and whether it differs between arms."""
+    c = Cohort.read(spark, root)
+    treated = bounded_broadcast(c.tables.sample_meta.where("treatment_arm is not null").select("sample_id", "treatment_arm"))
+    return arms.arm_differences(c.labelled_rows.join(treated, "sample_id"))
+
+
 def coexpression_partners(spark: SparkSession, root: str, panel_name: str = DEFAULT_PANEL, k: int = 10) -> DataFrame:
     """For each probe of a panel, the ``k`` catalogue probes that move with it most, with their genes."""
     c = Cohort.read(spark, root)

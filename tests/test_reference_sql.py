@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from assaylab.plans import impute, prepare, reference_sql as rs, screen
+from assaylab.plans import followup, impute, prepare, reference_sql as rs, screen
 
 from .compare import assert_same, duck
 
@@ -17,6 +17,12 @@ CASES = [
     ("sample_probe_matrix", prepare.sample_probe_matrix, rs.SAMPLE_PROBE_MATRIX_SQL,
      ["sample_id", "probe_id"]),
     ("chip_corrected_values", prepare.chip_corrected_values, rs.CHIP_CORRECTED_VALUES_SQL, ["sample_id", "run_id", "probe_id"]),
+    ("quantile_normalized_values", prepare.quantile_normalized_values, rs.QUANTILE_NORMALIZED_VALUES_SQL, ["sample_id", "run_id", "probe_id"]),
+    ("patient_groups", impute.patient_groups, rs.PATIENT_GROUPS_SQL, ["sample_id"]),
+    ("arm_differences", lambda spark, root: screen.arm_specific_markers(spark, root).drop("p_value"), rs.ARM_DIFFERENCES_SQL,
+     ["probe_id", "treatment_arm"]),
+    ("clinical_response", followup.clinical_response, rs.CLINICAL_RESPONSE_SQL, ["sample_id"]),
+    ("cohort_as_of", followup.cohort_as_of, rs.COHORT_AS_OF_SQL, ["sample_id"]),
     ("sample_outliers", screen.sample_outliers, rs.SAMPLE_OUTLIERS_SQL, ["sample_id"]),
     ("coexpression_partners", screen.coexpression_partners, rs.COEXPRESSION_PARTNERS_SQL, ["probe_id", "rank"]),
     ("replicate_concordance", prepare.replicate_concordance, rs.REPLICATE_CONCORDANCE_SQL,
