@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 #: Beyond this, 2**m subsets per sample are out of reach.
 MAX_FEATURES = 20
 
+#: Decimals of a contribution. What lies beyond is rounding of the sums, which would rank features without effect.
+DIGITS = 14
+
 
 def subset_rows(rows: DataFrame, m: int) -> DataFrame:
     """A row per sample and subset of its ``m`` features: ``sample_id`` as ``<id>/<subset>`` and ``x``, 0 outside the subset."""
@@ -38,5 +41,6 @@ def contributions(scored: DataFrame, m: int) -> DataFrame:
     sums = []
     for i in range(m):
         inside = F.col("subset").bitwiseAND(1 << i) != 0
-        sums.append(F.sum(F.when(inside, F.get(share, size - 1) * F.col("v")).otherwise(-F.get(share, size) * F.col("v"))))
+        moved = F.sum(F.when(inside, F.get(share, size - 1) * F.col("v")).otherwise(-F.get(share, size) * F.col("v")))
+        sums.append(F.round(moved, DIGITS))
     return v.groupBy("sample_id").agg(F.max(F.when(F.col("subset") == 0, F.col("v"))).alias("base"), F.array(*sums).alias("contributions"))

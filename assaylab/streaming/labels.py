@@ -4,9 +4,9 @@ Updates arrive out of assessment order.  The merge is order-insensitive:
 per sample, the kept value of each field is the one with the largest
 ``(assessed_at, received_at, update_id)`` among non-NULL values, a ``max`` of
 ordered structs.  A late update assessed earlier can therefore never
-override a later one, whatever the arrival order.  Each micro-batch folds
-its per-sample maxima into the previous state version and writes the next
-version as its own batch partition, so a replay reproduces it exactly.
+override a later one, whatever the arrival order.  Each micro-batch writes its
+own per-sample maxima and nothing else; the label table is their maximum over
+all batches, taken when it is read.
 Exact repeats share ``update_id`` and ``received_at``.  Each batch stores these
 keys and drops what an earlier one has, so an update counts once however late it comes.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..operators.metadata import merge_label_state
 from ..session import bounded_broadcast
 from ..sources.tables import LABEL_UPDATES_SCHEMA
-from .state import earlier_batches, last_version, latest_version, unseen, write_batch
+from .state import earlier_batches, read_batches, unseen, write_batch
 
 UPDATE_KEY = ["update_id", "received_at"]
 
@@ -44,25 +44,13 @@ def batch_state(updates: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_updates"))
 
 
-def fold_state(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Combine two per-sample states: field maxima and summed update counts."""
-    if prev is None:
-        return batch
-    p = prev.alias("p")
-    b = batch.alias("b")
-
-    def mx(c):
-        return F.when(F.col(f"p.{c}").isNull(), F.col(f"b.{c}")).when(F.col(f"b.{c}").isNull(), F.col(f"p.{c}")) \
-            .otherwise(F.greatest(F.col(f"p.{c}"), F.col(f"b.{c}")))
-
-    return p.join(b, F.col("p.sample_id") == F.col("b.sample_id"), "full").select(
-        F.coalesce(F.col("p.sample_id"), F.col("b.sample_id")).alias("sample_id"),
-        mx("st").alias("st"), mx("ds").alias("ds"), mx("lu").alias("lu"),
-        (F.coalesce(F.col("p.n_updates"), F.lit(0)) + F.coalesce(F.col("b.n_updates"), F.lit(0))).alias("n_updates"))
+def fold_states(batches: DataFrame) -> DataFrame:
+    """One state per sample from those of all batches: field maxima and summed update counts."""
+    return batches.groupBy("sample_id").agg(*(F.max(c).alias(c) for c in ("st", "ds", "lu")), F.sum("n_updates").alias("n_updates"))
 
 
 def label_table(sample_meta: DataFrame, state: DataFrame | None) -> DataFrame:
-    """The current label table from a state version."""
+    """The current label table from the folded state."""
     spark = sample_meta.sparkSession
     if state is None:
         state = spark.createDataFrame([], STATE_SCHEMA)
@@ -73,7 +61,7 @@ def label_table(sample_meta: DataFrame, state: DataFrame | None) -> DataFrame:
 
 def start_label_stream(spark: SparkSession, landing: str, sample_meta: DataFrame, out_dir: str,
                        checkpoint: str, files_per_batch: int | None = 1, available_now: bool = True):
-    """Start the update stream; each batch writes the next state version under ``out_dir/state``."""
+    """Start the update stream; each batch adds its part of the state under ``out_dir/state``."""
     known = bounded_broadcast(sample_meta.select("sample_id").distinct().cache())
     r = spark.readStream.schema(LABEL_UPDATES_SCHEMA)
     if files_per_batch:
@@ -83,9 +71,7 @@ def start_label_stream(spark: SparkSession, landing: str, sample_meta: DataFrame
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = unseen(batch, earlier_batches(spark, f"{out_dir}/seen", batch_id), UPDATE_KEY, "received_at").persist()
         write_batch(fresh.select(*UPDATE_KEY), f"{out_dir}/seen", batch_id)
-        b = batch_state(fresh.join(known, "sample_id", "left_semi"))
-        prev = latest_version(spark, f"{out_dir}/state", batch_id)
-        write_batch(fold_state(prev, b), f"{out_dir}/state", batch_id)
+        write_batch(batch_state(fresh.join(known, "sample_id", "left_semi")), f"{out_dir}/state", batch_id)
         fresh.unpersist()
 
     w = updates.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -94,4 +80,5 @@ def start_label_stream(spark: SparkSession, landing: str, sample_meta: DataFrame
 
 
 def current_labels(spark: SparkSession, sample_meta: DataFrame, out_dir: str) -> DataFrame:
-    return label_table(sample_meta, last_version(spark, f"{out_dir}/state"))
+    batches = read_batches(spark, f"{out_dir}/state")
+    return label_table(sample_meta, None if batches is None else fold_states(batches))

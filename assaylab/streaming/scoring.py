@@ -1,12 +1,12 @@
 """Continuous scoring: predictions upserted by sample and model as measurements arrive.
 
-The state is the per-sample, per-probe running sum and count of clean values
-for the model's probes, folded one micro-batch at a time.  Each batch
-rescores only the samples it touched.  It averages their replicate values,
-standardises them with the saved statistics and scores them with each saved
-model.  It then writes a new prediction version in which those samples'
-rows replace the old ones.  Late or repeated rows change a score only
-through the averaged values, and a replayed batch rewrites its own version.
+Each micro-batch writes the sum and count of its clean values per sample and
+probe, for the model's probes, and rescores only the samples it touched.  It
+averages their replicate values over all batches, standardises them with the
+saved statistics and scores them with each saved model.  A sample's latest
+predictions count when they are read.  A batch therefore writes no more than it
+brought, late or repeated rows change a score only through the averaged values,
+and a replayed batch replaces its own rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import models
 from ..session import bounded_broadcast
 from .measurements import ROW_KEY, read_deliveries
-from .state import earlier_batches, last_version, latest_version, unseen, write_batch
+from .state import BATCH_COL, earlier_batches, unseen, write_batch
 
 PREDICTION_SCHEMA = "sample_id long, model string, y_pred int, y_pred_prob double, confidence double"
 
@@ -39,15 +39,16 @@ def start_scoring_stream(spark: SparkSession, landing: str, probes: DataFrame, s
         good = (batch.where(F.col("value").isNotNull() & ~F.isnan("value"))
                 .join(wanted_b, "probe_id", "left_semi"))
         good = unseen(good, earlier_batches(spark, f"{out_dir}/seen", batch_id), ROW_KEY, "loaded_at").persist()
+        if good.isEmpty():
+            good.unpersist()
+            return
         write_batch(good.select(*ROW_KEY), f"{out_dir}/seen", batch_id)
         part = good.groupBy("sample_id", "probe_id").agg(F.sum("value").alias("s"), F.count("value").alias("n"))
-        prev = latest_version(spark, f"{out_dir}/sums", batch_id)
-        sums = part if prev is None else prev.unionByName(part).groupBy("sample_id", "probe_id").agg(
-            F.sum("s").alias("s"), F.sum("n").alias("n"))
-        write_batch(sums, f"{out_dir}/sums", batch_id)
-        sums = latest_version(spark, f"{out_dir}/sums", batch_id + 1)
-        touched = part.select("sample_id").distinct().join(known, "sample_id", "left_semi")
-        z = (sums.join(touched, "sample_id", "left_semi").join(stats, "probe_id")
+        write_batch(part, f"{out_dir}/sums", batch_id)
+        touched = part.select("sample_id").distinct().join(known, "sample_id", "left_semi").persist()
+        sums = (earlier_batches(spark, f"{out_dir}/sums", batch_id + 1).join(bounded_broadcast(touched), "sample_id", "left_semi")
+                .groupBy("sample_id", "probe_id").agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
+        z = (sums.join(stats, "probe_id")
              .select("sample_id", "probe_id",
                      F.when(F.col("std_pop") == 0, F.lit(0.0))
                      .otherwise((F.col("s") / F.col("n") - F.col("mean")) / F.col("std_pop")).alias("z")))
@@ -59,12 +60,9 @@ def start_scoring_stream(spark: SparkSession, landing: str, probes: DataFrame, s
                 "sample_id", F.lit(name).alias("model"), "y_pred", "y_pred_prob",
                 F.greatest("y_pred_prob", F.lit(1.0) - F.col("y_pred_prob")).alias("confidence"))
             fresh = s if fresh is None else fresh.unionByName(s)
-        old = latest_version(spark, f"{out_dir}/predictions", batch_id)
-        if old is not None:
-            fresh = old.join(rows.select("sample_id"), "sample_id", "left_anti").unionByName(fresh)
         write_batch(fresh, f"{out_dir}/predictions", batch_id)
-        rows.unpersist()
-        good.unpersist()
+        for kept in (rows, touched, good):
+            kept.unpersist()
 
     w = read_deliveries(spark, landing, files_per_batch).writeStream \
         .foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -73,5 +71,10 @@ def start_scoring_stream(spark: SparkSession, landing: str, probes: DataFrame, s
 
 
 def current_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = last_version(spark, f"{out_dir}/predictions")
-    return df if df is not None else spark.createDataFrame([], PREDICTION_SCHEMA)
+    """Every sample's predictions by the last batch that scored it."""
+    batches = earlier_batches(spark, f"{out_dir}/predictions")
+    if batches is None:
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
+    values = ["y_pred", "y_pred_prob", "confidence"]
+    last = batches.groupBy("sample_id", "model").agg(F.max(F.struct(BATCH_COL, *values)).alias("last"))
+    return last.select("sample_id", "model", *(f"last.{c}" for c in values))

@@ -1,11 +1,10 @@
-"""Versioned tables written from ``foreachBatch``, safe under replay and restart.
+"""Tables written batch by batch from ``foreachBatch``, safe under replay and restart.
 
 Structured Streaming replays a micro-batch with the same ``batch_id`` after a
-failure.  Writing each batch's output, or each new version of a state table,
-to the partition ``batch=<id>`` with dynamic partition overwrite makes the
-replay replace its own earlier attempt.  A restart therefore neither loses
-nor doubles a batch.  The current state is the partition with the largest
-batch id below the one being written.
+failure.  Writing each batch's output to the partition ``batch=<id>`` with
+dynamic partition overwrite makes the replay replace its own earlier attempt.
+A restart therefore neither loses nor doubles a batch.  State that can be
+folded from the batches' parts in any order is kept as these parts.
 """
 
 from __future__ import annotations
@@ -47,26 +46,10 @@ def unseen(batch: DataFrame, seen: DataFrame | None, key: list[str], time: str)
     return rows.join(near, same, "left_anti")
 
 
-def earlier_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """All rows written by batches below ``before``, or None before the first."""
+def earlier_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """All rows written so far, by batches below ``before`` if given, with their batch; None before the first."""
     try:
-        return spark.read.parquet(path).where(F.col(BATCH_COL) < before)
+        rows = spark.read.parquet(path)
     except AnalysisException:
         return None
-
-
-def latest_version(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """The state version with the largest batch id below ``before``, or None."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    prior = df.where(F.col(BATCH_COL) < before)
-    top = prior.agg(F.max(BATCH_COL).alias("b")).first()["b"]
-    if top is None:
-        return None
-    return prior.where(F.col(BATCH_COL) == top).drop(BATCH_COL)
-
-
-def last_version(spark: SparkSession, path: str) -> DataFrame | None:
-    return latest_version(spark, path, before=1 << 62)
+    return rows if before is None else rows.where(F.col(BATCH_COL) < before)
