@@ -24,6 +24,9 @@ from .words import BLANK_SEPARATED, Words, mix, slices, split_words, window_hash
 WINDOW = 50
 ROUNDS = 7
 
+#: Bytes of text whose names one task compares. A larger table gets more tasks, not larger ones.
+BLOCK_TEXT = 32 << 20
+
 _FAR = np.int64(1) << 40
 _ENTRY = np.dtype([("name", "<u8"), ("doc", "<i8")])
 
@@ -216,7 +219,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, rounds: int
     whole. Windows are compared by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    n_blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_TEXT))
     cells = "block int, cells binary"
 
     def with_names(names: DataFrame) -> DataFrame:

@@ -49,6 +49,13 @@ def test_equals_brute_force(spark):
         assert sorted(((r.doc_id, r.n_words, r.n_removed, " ".join(r.text.split())) for r in rows), key=str) == brute(docs, window)
 
 
+def test_more_blocks_find_the_same(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "BLOCK_TEXT", 500)
+    docs = some_texts(12)
+    rows = substrings.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string").repartition(6), 12, 3).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, " ".join(r.text.split())) for r in rows), key=str) == brute(docs, 12)
+
+
 def test_kept_text_is_untouched(spark):
     passage = " ".join(map(str, range(60)))
     df = spark.createDataFrame([(1, f"a\n b  {passage}"), (2, f" c\t{passage}  d\n\ne ")], "doc_id long, text string")
