@@ -52,6 +52,13 @@ class Cohort:
     def read(cls, spark: SparkSession, root: str, **kw) -> "Cohort":
         return cls(spark, CohortTables.read(spark, root), root=root, **kw)
 
+    def limited_to(self, sample_ids: DataFrame) -> "Cohort":
+        """This cohort with only ``sample_ids`` kept: all statistics, z-scores and ranks are theirs alone."""
+        part = Cohort(self.spark, self.tables, self.unreliable_share)
+        part.matrix, part.catalogue = self.matrix, self.catalogue
+        part.kept = _keep(self.kept.join(sample_ids.select("sample_id"), "sample_id", "left_semi"))
+        return part
+
     # ---- ingest -----------------------------------------------------------------
     @cached_property
     def flagged(self) -> DataFrame:

@@ -145,10 +145,14 @@ def prepared_table_roundtrip(spark: SparkSession, root: str, out_dir: str | None
     return read_prepared(spark, paths).select("sample_id", "probe_id", "z", "y", "y_aug_015", "y_aug_025")
 
 
-def patient_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Kept samples grouped by patient: repeat biopsies are found by their expression, on the log scale."""
-    c = Cohort.read(spark, root)
+def grouped_samples(c: Cohort) -> DataFrame:
+    """The kept samples by patient; see :func:`patient_groups`."""
     values = quantiles.log_values(c.clean_values).join(c.kept_ids, "sample_id", "left_semi")
     averaged = values.groupBy("sample_id", "probe_id").agg(F.avg("value").alias("value"))
     packed = cut_lineage(neighbors.pack_samples(averaged, c.catalogue))
     return patients.patient_groups(c.kept.select("sample_id", "y"), patients.links(packed, c.n_probes))
+
+
+def patient_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Kept samples grouped by patient: repeat biopsies are found by their expression, on the log scale."""
+    return grouped_samples(Cohort.read(spark, root))
