@@ -31,9 +31,14 @@ from .words import BLANK_SEPARATED, slices, split_words, window_hashes
 
 N_GRAM = 5
 PERCENT = 80
-#: Counters, as a power of two, that estimate how frequent n-grams are. The estimate only orders
-#: columns: clashes cost time, never a link. One counter for some fifteen n-grams is plenty.
-COUNTER_BITS = 23
+#: Counters, as a power of two, that estimate how frequent n-grams are: the fewest, and the most that a
+#: task holds, a byte each. The estimate only orders columns: clashes cost time, never a link.
+COUNTER_BITS, MOST_COUNTER_BITS = 23, 28
+#: Bytes of text for one counter, some fifteen n-grams. With many more, frequent n-grams drown in the noise
+#: of clashes, and the hubs of their columns tie most of the corpus into one family.
+TEXT_PER_COUNTER = 100
+#: Counters, as a power of two, that are stored and summed together.
+PART_BITS = 19
 #: Documents of one column up to which all its pairs are counted, if the counters are that sharp;
 #: beyond it a hub ties them.
 PAIR_COLUMN = 24
@@ -55,12 +60,20 @@ def _sets(batch: pa.RecordBatch, n_gram: int):
             yield part, d, grams, key
 
 
-def _keys(n_gram: int):
-    """Per document its set's size and key; at the end, the task's counters of n-grams, in parts."""
-    one = np.uint32(1)
+def _counter_bits(text_bytes: int) -> int:
+    """Counters for a corpus of this size, as a power of two."""
+    return min(MOST_COUNTER_BITS, max(COUNTER_BITS, (text_bytes // TEXT_PER_COUNTER).bit_length()))
+
+
+def _counter(grams: np.ndarray, bits: int) -> np.ndarray:
+    """The counter of each n-gram."""
+    return (grams >> np.uint64(64 - bits)).astype(np.int64)
 
+
+def _keys(n_gram: int, bits: int):
+    """Per document its set's size and key; at the end, the task's counters of n-grams, in parts."""
     def run(batches):
-        counters = np.zeros(1 << COUNTER_BITS, np.uint32)
+        counters = np.zeros(1 << bits, np.uint8)
         for batch in batches:
             ids, sizes, keys, seen = [], [], [], set()
             for part, d, grams, key in _sets(batch, n_gram):
@@ -69,14 +82,16 @@ def _keys(n_gram: int):
                 keys.append(key)
                 if key not in seen:
                     seen.add(key)
-                    np.add.at(counters, (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), one)
+                    at = _counter(grams, bits)
+                    now = counters[at]
+                    counters[at] = now + (now < 255)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
                  pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())], _KEY_COLUMNS)
-        parts = np.split(np.minimum(counters, 255).astype(np.uint8), 16)
-        cells = [zlib.compress(part.tobytes(), 1) for part in parts]
-        none = pa.nulls(len(parts), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(16), pa.int32()), pa.array(cells, pa.binary())], _KEY_COLUMNS)
+        cells = [zlib.compress(part, 1) for part in counters.reshape(-1, 1 << min(bits, PART_BITS))]
+        none = pa.nulls(len(cells), pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [none, none, none, pa.array(range(len(cells)), pa.int32()), pa.array(cells, pa.binary())], _KEY_COLUMNS)
     return run
 
 
@@ -85,16 +100,16 @@ _KEY_COLUMNS = ["doc_id", "n_shingles", "key", "part", "counters"]
 
 def _frequent(table: pa.Table) -> pa.Table:
     """Which n-grams of one part of the counters stand out from the noise of clashes, and by how much they must."""
-    counts = np.zeros((1 << COUNTER_BITS) // 16, np.int64)
+    counts = np.int64(0)
     for cell in table["counters"]:
-        counts += np.frombuffer(zlib.decompress(cell.as_py()), np.uint8)
+        counts = counts + np.frombuffer(zlib.decompress(cell.as_py()), np.uint8)
     usual = np.median(counts)
     least = int(4 * np.sqrt(usual) + 4)
     marks = np.packbits(counts > usual + least)
     return pa.table([table["part"][:1], pa.array([marks.tobytes()], pa.binary()), pa.array([least])], names=["part", "marks", "least"])
 
 
-def _rare_entries(n_gram: int, percent: int, hot, n_blocks: int, pairs_upto: int):
+def _rare_entries(n_gram: int, percent: int, hot, bits: int, n_blocks: int, pairs_upto: int):
     """The rarest n-grams of each set, packed by column block."""
     def run(batches):
         frequent = hot.value
@@ -107,7 +122,8 @@ def _rare_entries(n_gram: int, percent: int, hot, n_blocks: int, pairs_upto: int
                     continue
                 seen.add(key)
                 n = len(grams)
-                often = frequent[(grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+                at = _counter(grams, bits)
+                often = frequent[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1
                 take = n - -(-percent * n // 100) + _least_shared(n)
                 rows = np.empty(min(take, n), _ENTRY)
                 rows["gram"] = grams[np.argsort(often, kind="stable")[:take]]
@@ -275,16 +291,17 @@ def near_duplicate_groups(docs: DataFrame, n_gram: int = N_GRAM, percent: int =
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     spark = docs.sparkSession
-    both = saved(docs.mapInArrow(_keys(n_gram), "doc_id long, n_shingles long, key long, part int, counters binary"), "shingle-keys")
+    bits = _counter_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    both = saved(docs.mapInArrow(_keys(n_gram, bits), "doc_id long, n_shingles long, key long, part int, counters binary"), "shingle-keys")
     keys = both.where("part is null").select("doc_id", "n_shingles", "key")
     total = keys.agg(F.sum("n_shingles")).first()[0] or 0
     marks = both.where("part is not null").groupBy("part").applyInArrow(_frequent, "part int, marks binary, least long").orderBy("part").collect()
-    frequent = np.unpackbits(np.frombuffer(b"".join(r.marks for r in marks), np.uint8)) if marks else np.zeros(1 << COUNTER_BITS, np.uint8)
+    frequent = np.frombuffer(b"".join(r.marks for r in marks), np.uint8)
     hot = spark.sparkContext.broadcast(frequent)
     pairs_upto = max([PAIR_COLUMN, *(r.least for r in marks)])
 
     n_blocks = max(1, total // (4 * BLOCK_ENTRIES))
-    cells = docs.mapInArrow(_rare_entries(n_gram, percent, hot, n_blocks, pairs_upto), "block int, cells binary")
+    cells = docs.mapInArrow(_rare_entries(n_gram, percent, hot, bits, n_blocks, pairs_upto), "block int, cells binary")
     counted = cells.groupBy("block").applyInArrow(_column_product(percent, pairs_upto), "a long, b long, shared long, least long")
     likely = counted.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"))
     families = components(likely.where("shared >= least"))

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from assaylab.llm import jaccard
@@ -64,6 +66,21 @@ def test_groups_equal_brute_force(spark, monkeypatch, small_blocks):
     assert sorted(map(tuple, got.collect()), key=str) == brute(docs)
 
 
+def test_frequent_ngrams_stand_out_in_a_larger_corpus(monkeypatch):
+    monkeypatch.setattr(jaccard, "COUNTER_BITS", 8)
+    rng = random.Random(3)
+    common = " ".join(f"c{i}" for i in range(5))
+    texts = [common + " " + " ".join(str(rng.random()) for _ in range(200)) for _ in range(300)]
+    bits = jaccard._counter_bits(sum(map(len, texts)))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts})
+    *_, last = jaccard._keys(5, bits)([batch])
+    found = jaccard._frequent(pa.Table.from_batches([last]))
+    assert found["least"][0].as_py() <= jaccard.PAIR_COLUMN
+    marks = np.unpackbits(np.frombuffer(found["marks"][0].as_py(), np.uint8))
+    _, _, grams, _ = next(jaccard._sets(pa.RecordBatch.from_pydict({"text": [common]}), 5))
+    assert marks[jaccard._counter(grams, bits)].all() and marks.mean() < 0.02
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.near_duplicate_groups(df).collect() == []
