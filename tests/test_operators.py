@@ -255,6 +255,18 @@ def test_repeats_collapse_before_the_ingest_shuffle(spark):
     assert any("HashAggregate" in line for line in lines[exchange[-1] + 1:]), plan
 
 
+def test_components_of_close_variances_need_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(pca, "BLOCK_VECTORS", 4, raising=False)  # a full basis is restarted on the way
+    rng = np.random.default_rng(5)
+    n, p = 150, 120
+    x = rng.normal(size=(n, p)) * np.linspace(2.0, 1.0, p)
+    rows = spark.createDataFrame([(s, j + 1, float(x[s, j])) for s in range(n) for j in range(p)], "sidx long, position int, x double")
+    cat = spark.createDataFrame([(f"f{j}", j + 1) for j in range(p)], "feature string, position int")
+    fit = pca._fit_iterative(rows, cat, n, p, 5, max_iter=40)
+    want = np.sort(np.linalg.eigvalsh(np.cov(x, rowvar=False)))[::-1][:5]
+    assert np.allclose([r["variance"] for r in fit.components.orderBy("component").collect()], want, rtol=1e-9)
+
+
 @pytest.mark.parametrize("limit", [6000, 3])
 def test_components_stop_at_the_rank(spark, limit):
     """A rank-2 matrix yields two components however many are asked for, on both paths."""
