@@ -352,6 +352,14 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     document, of which one row stays. Returns the columns of ``docs``.
     """
     groups = near_duplicate_groups(docs)
-    keep = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    kept = docs.join(keep, docs.doc_id.eqNullSafe(keep["_kept"])).drop("_kept")
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    # Most documents stay and are met once: only the ids of the others travel, not the texts.
+    ids = groups.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("_first"), F.count("*").alias("_rows"))
+    others = saved(ids.where("not _first or _rows > 1").select("_id", "_first"), "dropped-or-repeated")
+    sent = bounded_broadcast(others)
+    once = docs.join(sent, docs.doc_id.eqNullSafe(sent["_id"]), "left_anti")
+    if others.where("_first").isEmpty():
+        return once
+    repeated = bounded_broadcast(others.where("_first"))
+    again = docs.join(repeated, docs.doc_id.eqNullSafe(repeated["_id"]), "left_semi")
+    return once.union(again.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text"))

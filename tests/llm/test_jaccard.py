@@ -96,6 +96,19 @@ def test_one_per_group_keeps_the_first(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(x for x in want if x is not None)
 
 
+def test_one_per_group_does_not_shuffle_texts(spark):
+    df = spark.createDataFrame([(i, f"text number {i // 2} of a few") for i in range(40)], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the kept ids were many
+    try:
+        kept = jaccard.one_per_group(df)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (200, 199)]
     got = dict(components(spark.createDataFrame(chain, "a long, b long")).collect())
