@@ -284,3 +284,27 @@ def test_components_stop_at_the_rank(spark, limit):
     for r in comps:
         assert math.isclose(r["variance"], ev[r["component"] - 1], rel_tol=1e-9)
     assert math.isclose(comps[-1]["cumulative_ratio"], 1.0, rel_tol=1e-9)
+
+
+def test_the_driver_gets_no_single_cells_of_the_gram_matrix(spark, monkeypatch):
+    n, p = 60, 70
+    x = np.random.default_rng(4).standard_normal((n, p))
+    feats = spark.createDataFrame([(i, f"f{j}", j + 1, float(x[i, j])) for i in range(n) for j in range(p)],
+                                  "sample_id long, feature string, position int, x double")
+    smp = spark.createDataFrame([(i,) for i in range(n)], "sample_id long")
+    cat = spark.createDataFrame([(f"f{j}", j + 1) for j in range(p)], "feature string, position int")
+    sizes = []
+
+    def counted(read):
+        def run(df, *args, **kwargs):
+            rows = read(df, *args, **kwargs)
+            sizes.append(len(rows))
+            return rows
+        return run
+
+    for name in ("collect", "toPandas"):
+        monkeypatch.setattr(type(feats), name, counted(getattr(type(feats), name)))
+    fit = pca.fit_pca(feats, smp, cat, 5)
+    assert max(sizes) <= max(n, p)
+    got = [r["variance"] for r in fit.components.orderBy("component").collect()]
+    assert np.allclose(got, np.linalg.eigvalsh(np.cov(x.T))[::-1][:5])
