@@ -99,6 +99,25 @@ def test_neighbours_thresholds_and_agreement(spark):
     assert v[(1, "y_augment_0.15")] == 1 and v[(2, "y_augment_0.25")] == 0
 
 
+def test_approximate_search_misses_no_donor_of_a_small_cohort(spark):
+    rng = np.random.default_rng(3)  # made-up values
+    x = rng.normal(size=(90, 12)) + 0.5
+    rows = [(i, list(range(12)), v.tolist(), v.tolist(), i % 3 == 0) for i, v in enumerate(x)]
+    packed = spark.createDataFrame(rows, "sample_id long, pos array<int>, vals array<double>, zvals array<float>, is_target boolean")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    cos = np.where(np.arange(90) % 3 == 0, -2.0, unit @ unit.T)
+    got = {r["sample_id"]: r for r in neighbors.approximate_neighbours(packed, 12).collect()}
+    assert {i: r["neighbor_id"] for i, r in got.items()} == {i: int(cos[i].argmax()) for i in range(0, 90, 3)}
+    # with many small buckets every target still gets an answer near the best
+    cut = {r["sample_id"]: r["cos_sim"] for r in neighbors.approximate_neighbours(packed, 12, bits=7, n_codes=2).collect()}
+    assert cut.keys() == got.keys() and all(-1e-12 <= got[i]["cos_sim"] - cut[i] <= 0.01 for i in cut)
+
+
+def test_a_target_searches_the_nearest_buckets():
+    codes = neighbors.near_codes(np.array([0.1, -3.0, 2.0, -0.2]), 4)
+    assert codes.tolist() == [0b0101, 0b0100, 0b1101, 0b1100]  # the first and last hyperplanes are the nearest
+
+
 def test_neighbours_use_only_shared_probes_and_lowest_id_on_ties(spark):
     donors = spark.createDataFrame([(5, [0, 1], [1.0, 1.0]), (4, [0, 1], [1.0, 1.0]), (6, [2], [3.0])],
                                    "sample_id long, pos array<int>, vals array<double>")
