@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +119,25 @@ def test_a_target_searches_the_nearest_buckets():
     assert codes.tolist() == [0b0101, 0b0100, 0b1101, 0b1100]  # the first and last hyperplanes are the nearest
 
 
+def test_few_pairs_are_summed_directly_and_the_nearest_stays_exact(monkeypatch):
+    rng = np.random.default_rng(5)  # made-up values, with raw intensities and gaps
+    x = rng.normal(8, 1, (300, 40))
+    x[::7, 3] = 50_000.0
+    x[150:160] = x[100:110]
+    has = rng.random(x.shape) > 0.1
+    has[150:160] = has[100:110]
+    rows = pd.DataFrame({"sample_id": np.arange(300), "pos": [np.flatnonzero(h) for h in has], "vals": [v[h] for v, h in zip(x, has)]})
+    summed, direct = [], neighbors.squared_distances
+    monkeypatch.setattr(neighbors, "squared_distances", lambda a, has_a, b, has_b: summed.append(len(b)) or direct(a, has_a, b, has_b))
+    got = neighbors._part_best(40)(rows[:100], rows[100:]).set_index("sample_id")
+    assert 100 <= sum(summed) < 100 * 200 / 10
+    for i in range(100):
+        both = has[100:] & has[i]
+        square = (((x[100:] - x[i]) * both) ** 2).sum(axis=1)
+        assert got.dist_id[i] == 100 + square.argmin() and got.mse_id[i] == 100 + (square / both.sum(axis=1)).argmin()
+        assert math.isclose(got.mse[i], (square / both.sum(axis=1)).min(), rel_tol=1e-12)
+
+
 def test_neighbours_use_only_shared_probes_and_lowest_id_on_ties(spark):
     donors = spark.createDataFrame([(5, [0, 1], [1.0, 1.0]), (4, [0, 1], [1.0, 1.0]), (6, [2], [3.0])],
                                    "sample_id long, pos array<int>, vals array<double>")
