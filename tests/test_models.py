@@ -77,3 +77,10 @@ def test_network_training_ignores_partitioning(spark):
     assert np.allclose(a.losses, b.losses, rtol=1e-10) and all(l > 0 for l in a.losses)
     probs = a.transform(df).select("p0", "p1").collect()
     assert all(abs(r["p0"] + r["p1"] - 1) < 1e-12 for r in probs)
+
+
+def test_wide_training_rows_are_shared_by_several_tasks(four, monkeypatch):
+    assert models.fit_partitions(3_000, 10) == 1 and models.fit_partitions(60_000, 10) == 2
+    assert models.fit_partitions(3_000, 12_000) == 36
+    monkeypatch.setattr(models, "CELLS_PER_FIT_PARTITION", 4)
+    assert models._mllib_frame(four, 4, 2).rdd.getNumPartitions() == 2
