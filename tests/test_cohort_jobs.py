@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylab.plans import components, impute, prepare, screen, select
+from assaylab.plans.cohort import Cohort
 
 from .compare import duck
 from assaylab.plans import reference_sql as rs
@@ -114,3 +115,11 @@ def test_selection_lists_follow_their_laws(spark, small):
     assert all(2 <= v <= 4 for v in votes) and votes == sorted(votes, reverse=True)
     chosen = select.select_features(spark, small).collect()
     assert len(chosen) <= 10 and len({r["probe_id"] for r in chosen}) == len(chosen)
+
+
+def test_ranked_profile_scales_its_probes_only(spark, small, monkeypatch):
+    def whole(_):
+        raise AssertionError("the whole matrix was scaled")
+
+    monkeypatch.setattr(Cohort, "z", property(whole))
+    assert screen.ranked_value_profile(spark, small).select("probe_id").distinct().count() == 20

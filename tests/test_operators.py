@@ -278,6 +278,13 @@ def test_undefined_correlations_stay_null(spark):
         assert got["ok"] is not None and -1.0 <= got["ok"] <= 1.0
 
 
+def test_ranks_take_one_shuffle(spark):
+    from assaylab.operators import screening
+    rows = spark.createDataFrame([("a", 1, 5.0, 1.0), ("a", 2, 3.0, 0.0)], "probe_id string, sample_id long, x double, y double")
+    plan = screening.rank_statistics(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_repeats_collapse_before_the_ingest_shuffle(spark):
     """A hot group of identical rows is de-duplicated map-side and hashed on the whole row."""
     hot = [(1, 7, "p1", 5.0)] * 50 + [(1, 8, "p1", 6.0), (2, 7, "p2", None)]
