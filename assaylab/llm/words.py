@@ -15,8 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are split at a time. Only a single longer text makes a larger slice.
-SLICE_BYTES = 4 << 20
-_PIECE_BYTES = 1 << 20
+#: A task holds some twenty times as much in arrays, beside its batch of texts.
+SLICE_BYTES = 1 << 20
+_PIECE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 

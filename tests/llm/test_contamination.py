@@ -3,7 +3,10 @@
 import hashlib
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from assaylab.llm import contamination
@@ -65,3 +68,20 @@ def test_longest_match_and_clashing_columns(spark):
     assert [tuple(m) for m in row[found]] == [(9, 2, 5, 20)]
     assert contamination.without_benchmark(docs, items).collect() == []
     assert contamination.without_benchmark(docs, items.where("item_id = 0")).collect() == docs.collect()
+
+
+def test_memory_of_a_search_does_not_follow_the_batch():
+    rng = random.Random(5)
+    vocabulary = [f"word{i}" for i in range(300)]  # all known to the benchmark, so every word starts a suffix
+    text = " ".join(rng.choices(vocabulary, k=2000))
+    batch = pa.RecordBatch.from_pydict({"text": [text[i:] for i in range(600)]})
+    known = contamination.split_words(pa.array([" ".join(vocabulary)]), contamination.ALPHANUMERIC, lower=True)
+    items = contamination._items([known.hash], pa.array([1]), 10)
+    search = contamination._search(SimpleNamespace(value=items), 10, "n_words", "matches")
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in search(iter([batch]))) == 600
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert batch.nbytes > 8 << 20 and peak < 48 << 20
