@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..operators.metadata import merge_label_state
 from ..session import bounded_broadcast
 from ..sources.tables import LABEL_UPDATES_SCHEMA
-from .state import earlier_batches, read_batches, unseen, write_batch
+from .state import earlier_batches, read_batches, unseen, with_merged_parts, write_batch
 
 UPDATE_KEY = ["update_id", "received_at"]
 
@@ -62,7 +62,7 @@ def label_table(sample_meta: DataFrame, state: DataFrame | None) -> DataFrame:
 def start_label_stream(spark: SparkSession, landing: str, sample_meta: DataFrame, out_dir: str,
                        checkpoint: str, files_per_batch: int | None = 1, available_now: bool = True):
     """Start the update stream; each batch adds its part of the state under ``out_dir/state``."""
-    known = bounded_broadcast(sample_meta.select("sample_id").distinct().cache())
+    known = bounded_broadcast(sample_meta.select("sample_id").cache())
     r = spark.readStream.schema(LABEL_UPDATES_SCHEMA)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", int(files_per_batch))
@@ -74,7 +74,7 @@ def start_label_stream(spark: SparkSession, landing: str, sample_meta: DataFrame
         write_batch(batch_state(fresh.join(known, "sample_id", "left_semi")), f"{out_dir}/state", batch_id)
         fresh.unpersist()
 
-    w = updates.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    w = updates.writeStream.foreachBatch(with_merged_parts(sink)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest
 from ..sources.tables import MEASUREMENTS_SCHEMA
-from .state import earlier_batches, read_batches, unseen, write_batch
+from .state import earlier_batches, read_batches, unseen, with_merged_parts, write_batch
 
 #: What identical copies of a row share.
 ROW_KEY = [*ingest.MEASUREMENT_KEY, "loaded_at"]
@@ -50,7 +50,7 @@ def start_ingest(spark: SparkSession, landing: str, probes: DataFrame, out_dir:
         flagged.unpersist()
 
     w = read_deliveries(spark, landing, files_per_batch).writeStream \
-        .foreachBatch(sink).option("checkpointLocation", checkpoint)
+        .foreachBatch(with_merged_parts(sink)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 

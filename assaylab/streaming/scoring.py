@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import models
 from ..session import bounded_broadcast
 from .measurements import ROW_KEY, read_deliveries
-from .state import BATCH_COL, earlier_batches, unseen, write_batch
+from .state import BATCH_COL, earlier_batches, unseen, with_merged_parts, write_batch
 
 PREDICTION_SCHEMA = "sample_id long, model string, y_pred int, y_pred_prob double, confidence double"
 
@@ -33,7 +33,7 @@ def start_scoring_stream(spark: SparkSession, landing: str, probes: DataFrame, s
     wanted = (probes.select("probe_id").distinct()
               .where(F.col("probe_id").isin(*feats)).cache())
     wanted_b = F.broadcast(wanted)
-    known = bounded_broadcast(sample_meta.select("sample_id").distinct().cache())
+    known = bounded_broadcast(sample_meta.select("sample_id").cache())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         good = (batch.where(F.col("value").isNotNull() & ~F.isnan("value"))
@@ -65,7 +65,7 @@ def start_scoring_stream(spark: SparkSession, landing: str, probes: DataFrame, s
             kept.unpersist()
 
     w = read_deliveries(spark, landing, files_per_batch).writeStream \
-        .foreachBatch(sink).option("checkpointLocation", checkpoint)
+        .foreachBatch(with_merged_parts(sink)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 

@@ -40,3 +40,15 @@ def test_scoring_stream_equals_the_batch_scores(spark, data_dir, tmp_path):
     got = {r.sample_id: r.y_pred_prob for r in scoring.current_predictions(spark, f"{tmp_path}/out").collect()}
     want = {r.sample_id: r.y_pred_prob for r in modeling.score_batch(spark, c, saved).collect()}
     assert want and got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_a_small_batch_is_written_as_one_file_however_many_shuffle_partitions_there_are(spark, tmp_path):
+    times = [F.timestamp_seconds(F.col("id")).alias(c) for c in ("received_at", "assessed_at")]
+    made = spark.range(200).select("*", F.col("id").alias("update_id"), F.col("id").alias("sample_id"), F.lit(2.5).alias("das28"), *times)
+    updates = made.select(*(F.lit(None).cast(f.dataType).alias(f.name) if f.name not in made.columns else F.col(f.name).cast(f.dataType)
+                            for f in labels.LABEL_UPDATES_SCHEMA))
+    updates.coalesce(1).write.parquet(f"{tmp_path}/landing")
+    labels.start_label_stream(spark, f"{tmp_path}/landing", made.select("sample_id"), f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out/state").count() == 200
+    for table in ("seen", "state"):
+        assert len(list((tmp_path / "out" / table / "batch=0").glob("*.parquet"))) == 1
